@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.operators import correlation, pairing, profiling
+from punctuality.operators import cleaning, correlation, pairing, profiling
 from punctuality.operators import reports as ops
 from punctuality.plans import inputs
-from punctuality.sources import export_csv
-from punctuality.session import work_dir
+from punctuality.plans.runs import run_dir
+from punctuality.sources import export_csv, write_stage
 
 
 def _pair_totals(spark: SparkSession, tables_dir: str, by=("month",)) -> DataFrame:
@@ -63,7 +63,7 @@ def daily_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the monthly pair summary as CSV with a header and read it back
     as text, the way an outside reader sees it."""
-    path = path or work_dir(spark, "reports", "monthly_delay_stats_csv")
+    path = path or run_dir(spark, tables_dir, "reports", "monthly_delay_stats_csv")
     export_csv(monthly_delay_stats(spark, tables_dir), path)
     return (spark.read.option("header", True).option("inferSchema", False).csv(path)
             .select("month", "delay_category", "num_flights", "avg_delay"))
@@ -153,3 +153,22 @@ def duplicate_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.late_row_report(inputs.flights(spark, tables_dir))
+
+
+def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with flight_id and the working columns, unchanged."""
+    return inputs.clean(spark, tables_dir)
+
+
+def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of each flight_id."""
+    return cleaning.dedupe_flights(inputs.flights(spark, tables_dir))
+
+
+def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each feed rule. Failing rows are written to a
+    quarantine table with the rules they break, the rest to a passed table."""
+    failures, quarantine, passed = cleaning.validate_flights(inputs.flights(spark, tables_dir))
+    write_stage(quarantine, run_dir(spark, tables_dir, "validation", "quarantine"))
+    write_stage(passed, run_dir(spark, tables_dir, "validation", "passed"))
+    return failures
