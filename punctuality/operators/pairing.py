@@ -22,6 +22,8 @@ Two ways to compute on those pairs live here:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +75,22 @@ def arrival_status(clean: DataFrame) -> DataFrame:
                         delay_bucket(F.col("arr_delay")).alias("arr_status"))
 
 
+def _date_keys() -> list:
+    """Non-NULL join keys equal exactly when the date parts are equal with
+    NULL matching NULL: each part as (coalesce(part, 0), part IS NULL)."""
+    keys = []
+    for c in DATE_PARTS:
+        keys += [F.coalesce(F.col(c), F.lit(0)).alias(f"_k_{c}"), F.col(c).isNull().alias(f"_z_{c}")]
+    return keys
+
+
+DATE_KEYS = [f"_{p}_{c}" for c in DATE_PARTS for p in ("k", "z")]
+# Pair rows one task writes, which sizes the pair join's partitions.
+PAIRS_PER_TASK = 4_000_000
+
+
 def same_day_pairs(clean: DataFrame, weather: DataFrame, cell_side: int = CELL_SIDE,
-                   keep_keys: bool = False) -> DataFrame:
+                   keep_keys: bool = False, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """The merged rows: each clean row's departure with each clean row's
     arrival of the same date, times that date's weather rows.
 
@@ -82,11 +98,20 @@ def same_day_pairs(clean: DataFrame, weather: DataFrame, cell_side: int = CELL_S
     g = ceil(n / cell_side) tiles per side; departure tile i meets arrival
     tile j in cell (i, j), and each row is copied to the g cells of its tile.
     Tiles come from a hash of the row, so a retried task rebuilds the same
-    cells. With ``keep_keys`` the row hashes of both sides are kept as
-    ``dep_key`` and ``arr_key``, which tell apart pairs of equal values.
+    cells. The join's partition count comes from the number of pairs it will
+    make (one small aggregate), since its output, not its input, is large.
+    With ``keep_keys`` the row hashes of both sides are kept as ``dep_key``
+    and ``arr_key``, which tell apart pairs of equal values.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in clean.columns])
-    tiles = (clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n"))
+    per_date = clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n"))
+    weather_keys = weather_rows_per_date(weather)
+    expected = (join_on_date(per_date, weather_keys, "left")
+                .agg(F.sum(F.col("_n") * F.col("_n") *
+                           F.greatest(F.coalesce(F.col("weather_rows"), F.lit(0)), F.lit(1))))
+                .collect()[0][0] or 0)
+    partitions = max(1, math.ceil(expected / pairs_per_task))
+    tiles = (per_date
              .withColumn("_g", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_side)))
                          .cast("int"))
              .drop("_n"))
@@ -96,12 +121,15 @@ def same_day_pairs(clean: DataFrame, weather: DataFrame, cell_side: int = CELL_S
                         delay_bucket(F.col("dep_delay")).alias("dep_status"),
                         F.pmod(F.col("_h"), F.col("_g")).cast("int").alias("_i"),
                         every_tile.alias("_j"))
-    arrs = keyed.select(*DATE_PARTS, "arr_delay", F.col("_h").alias("arr_key"),
+    deps = join_on_date(deps, weather.select(*DATE_PARTS, *WEATHER_READINGS), "left")
+    deps = deps.select("*", *_date_keys())
+    arrs = keyed.select(*_date_keys(), "arr_delay", F.col("_h").alias("arr_key"),
                         delay_bucket(F.col("arr_delay")).alias("arr_status"),
                         every_tile.alias("_i"),
                         F.pmod(F.xxhash64(F.col("_h")), F.col("_g")).cast("int").alias("_j"))
-    deps = join_on_date(deps, weather.select(*DATE_PARTS, *WEATHER_READINGS), "left")
-    pairs = join_on_date(deps, arrs, "inner", extra_keys=["_i", "_j"])
+    cell = DATE_KEYS + ["_i", "_j"]
+    pairs = deps.repartition(partitions, *cell).join(
+        arrs.repartition(partitions, *cell), on=cell, how="inner")
     total = F.col("dep_delay") + F.col("arr_delay")
     keys = ["dep_key", "arr_key"] if keep_keys else []
     return pairs.select(

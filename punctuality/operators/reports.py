@@ -149,3 +149,41 @@ def weekday_delay_profile(clean: DataFrame) -> DataFrame:
 def year_month_delay_stats(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("year", "month", delay_bucket(_total()).alias("delay_category"))
             .agg(F.count(F.lit(1)).alias("num_flights"), F.avg(_total()).alias("avg_delay")))
+
+
+def route_delay_trend(clean: DataFrame, min_flights: int = 50) -> DataFrame:
+    """Monthly flights and mean arrival delay per route (codes normalised),
+    for routes with at least ``min_flights`` clean rows over all months.
+
+    Rows are reduced per (route, month) first; the qualifying filter then
+    works on those small totals, so no flight-level data moves twice."""
+    per_month = (clean.groupBy(normalize_code(F.col("origin")).alias("origin"),
+                               normalize_code(F.col("dest")).alias("dest"), "month")
+                 .agg(F.count(F.lit(1)).alias("flights"), F.sum("arr_delay").alias("_s")))
+    route = Window.partitionBy("origin", "dest")
+    return (per_month.withColumn("_total", F.sum("flights").over(route))
+            .filter(F.col("_total") >= min_flights)
+            .select("origin", "dest", "month", "flights",
+                    (F.col("_s") / F.col("flights")).alias("avg_arr_delay")))
+
+
+def hub_delay_comparison(clean: DataFrame) -> DataFrame:
+    """Per month: the busiest origin's flights and mean departure delay next
+    to those of all other origins. The hub is found from the data (most clean
+    rows; ties to the smaller code)."""
+    origin = normalize_code(F.col("origin"))
+    per = (clean.groupBy(origin.alias("origin"), "month")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("dep_delay").alias("s")))
+    hub = (per.groupBy("origin").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), F.asc("origin")).limit(1)
+           .select(F.col("origin").alias("hub")))
+    tagged = per.join(hub, per["origin"] == hub["hub"], "left")
+    is_hub = F.col("hub").isNotNull()
+    return tagged.groupBy("month").agg(
+        F.first(F.when(is_hub, F.col("hub")), ignorenulls=True).alias("hub"),
+        F.sum(F.when(is_hub, F.col("n")).otherwise(0)).alias("hub_flights"),
+        F.try_divide(F.sum(F.when(is_hub, F.col("s"))), F.sum(F.when(is_hub, F.col("n"))))
+        .alias("hub_avg_dep_delay"),
+        F.sum(F.when(~is_hub, F.col("n")).otherwise(0)).alias("other_flights"),
+        F.try_divide(F.sum(F.when(~is_hub, F.col("s"))), F.sum(F.when(~is_hub, F.col("n"))))
+        .alias("other_avg_dep_delay"))

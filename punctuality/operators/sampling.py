@@ -43,78 +43,80 @@ def with_draw(df: DataFrame, seed: int, stage: str, columns: list[str] | None =
     return df.withColumn(DRAW, F.xxhash64(F.lit(f"{stage}:{seed}"), *[F.col(c) for c in columns]))
 
 
-def _cut(drawn: DataFrame, k: int) -> tuple[int, int, int, int]:
-    """Locate the k-th smallest draw.
+def _histogram(rows: DataFrame, shift: int) -> list[tuple[int, int]]:
+    """(bucket, rows) of draw >> shift, ascending; at most 2**16 buckets."""
+    hist = (rows.groupBy(F.shiftright(F.col(DRAW), shift).alias("b"))
+            .agg(F.count(F.lit(1)).alias("n")).collect())
+    return sorted((r["b"], r["n"]) for r in hist)
 
-    Returns (shift, bucket, below, need): rows with draw < bucket << shift are
-    all kept (``below`` of them), and ``need`` more are taken, by rank, from
-    the rows with draw >> shift == bucket.
+
+def _cut(drawn: DataFrame, size) -> tuple[int, int, int, int, int]:
+    """Locate the k-th smallest draw, with k = size(n).
+
+    Returns (n, k, shift, bucket, need): rows with draw < bucket << shift are
+    all kept, and ``need`` more are taken, by rank, from the rows with
+    draw >> shift == bucket. The first histogram also counts the rows, so
+    the input is scanned once to find the cut.
     """
-    below = 0
-    prefix = None  # (shift, bucket) of the bucket being refined
-    for level in range(64 // _BITS):
-        shift = 64 - _BITS * (level + 1)
-        rows = drawn
-        if prefix is not None:
-            rows = rows.filter(F.shiftright(F.col(DRAW), prefix[0]) == F.lit(prefix[1]))
-        hist = (rows.groupBy(F.shiftright(F.col(DRAW), shift).alias("b"))
-                .agg(F.count(F.lit(1)).alias("n")))
-        cum = hist.withColumn("cum", F.sum("n").over(Window.orderBy("b")))
-        hit = (cum.filter(F.col("cum") >= F.lit(k - below))
-               .orderBy("b").limit(1).collect())
-        bucket, n, total = hit[0]["b"], hit[0]["n"], hit[0]["cum"]
-        before = below + total - n
-        if n <= MAX_RANKED_ROWS or shift == 0:
-            return shift, bucket, before, k - before
-        below, prefix = before, (shift, bucket)
-    raise AssertionError("unreachable")
-
-
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
-def _split_at(drawn: DataFrame, k: int, n: int):
-    """Return (kept_condition, ranked_part) describing the k smallest draws."""
+    hist = _histogram(drawn, 64 - _BITS)
+    n = sum(c for _, c in hist)
+    k = size(n)
+    below, shift = 0, 64 - _BITS
+    while True:
+        running = below
+        for bucket, count in hist:
+            if running + count >= k:
+                break
+            running += count
+        if count <= MAX_RANKED_ROWS or shift == 0:
+            return n, k, shift, bucket, k - running
+        below, prev = running, shift
+        shift -= _BITS
+        rows = drawn.filter(F.shiftright(F.col(DRAW), prev) == F.lit(bucket))
+        hist = _histogram(rows, shift)
+
+
+def _split_at(drawn: DataFrame, size):
+    """(n, k, kept_condition, ranked) describing the k smallest draws."""
+    n, k, shift, bucket, need = _cut(drawn, size)
     if k <= 0:
-        return F.lit(False), None, 0
+        return n, k, F.lit(False), None
     if k >= n:
-        return F.lit(True), None, 0
-    shift, bucket, _, need = _cut(drawn, k)
+        return n, k, F.lit(True), None
     lower = bucket << shift  # fits in a signed long: bucket was shifted down
     in_bucket = F.shiftright(F.col(DRAW), shift) == F.lit(bucket)
     order = [F.col(DRAW)] + [F.col(c) for c in drawn.columns if c != DRAW]
     ranked = (drawn.filter(in_bucket)
               .withColumn("_rank", F.row_number().over(
                   Window.partitionBy(F.shiftright(F.col(DRAW), shift)).orderBy(*order))))
-    return (F.col(DRAW) < F.lit(lower)), (ranked, in_bucket, need), need
+    return n, k, (F.col(DRAW) < F.lit(lower)), (ranked, in_bucket, need)
 
 
-def exact_sample(df: DataFrame, fraction: float, seed: int, stage: str,
-                 rounding: str = "half_even", n: int | None = None) -> DataFrame:
-    """Exactly ``sample_size(n, fraction, rounding)`` rows of ``df``.
-
-    ``n`` is the row count of ``df`` if the caller already knows it.
-    """
-    n = _count(df) if n is None else n
-    k = sample_size(n, fraction, rounding)
+def draw_sample(df: DataFrame, fraction: float, seed: int, stage: str,
+                rounding: str = "half_even") -> tuple[DataFrame, int, int]:
+    """(sample, n, k): exactly k = ``sample_size(n, fraction, rounding)`` of
+    the n rows of ``df``."""
     drawn = with_draw(df, seed, stage)
-    kept, ranked, _ = _split_at(drawn, k, n)
+    n, k, kept, ranked = _split_at(drawn, lambda rows: sample_size(rows, fraction, rounding))
     if ranked is None:
-        return drawn.filter(kept).drop(DRAW)
+        return drawn.filter(kept).drop(DRAW), n, k
     ranked_df, _, need = ranked
     take = ranked_df.filter(F.col("_rank") <= F.lit(need)).drop("_rank")
-    return drawn.filter(kept).unionByName(take).drop(DRAW)
+    return drawn.filter(kept).unionByName(take).drop(DRAW), n, k
+
+
+def exact_sample(df: DataFrame, fraction: float, seed: int, stage: str,
+                 rounding: str = "half_even") -> DataFrame:
+    """Exactly ``sample_size(n, fraction, rounding)`` of the n rows of ``df``."""
+    return draw_sample(df, fraction, seed, stage, rounding)[0]
 
 
 def exact_flag(df: DataFrame, fraction: float, seed: int, stage: str, flag: str,
-               rounding: str = "half_even", n: int | None = None) -> DataFrame:
+               rounding: str = "half_even") -> DataFrame:
     """Every row of ``df`` with boolean ``flag`` true on exactly
     ``sample_size(n, fraction, rounding)`` of them."""
-    n = _count(df) if n is None else n
-    k = sample_size(n, fraction, rounding)
     drawn = with_draw(df, seed, stage)
-    kept, ranked, _ = _split_at(drawn, k, n)
+    _, _, kept, ranked = _split_at(drawn, lambda n: sample_size(n, fraction, rounding))
     if ranked is None:
         return drawn.withColumn(flag, kept).drop(DRAW)
     ranked_df, in_bucket, need = ranked

@@ -26,7 +26,7 @@ from punctuality.operators import model as ml
 from punctuality.operators import pairing
 from punctuality.operators import reports as ops
 
-from punctuality.operators.sampling import exact_flag, exact_sample, sample_size
+from punctuality.operators.sampling import draw_sample, exact_flag
 from punctuality.plans import inputs
 from punctuality.plans.modeling import TEST_FRACTION
 from punctuality.plans.runs import run_dir, table_name
@@ -66,9 +66,9 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     log.info("merged rows: %d", merged_n)
 
     table = table_name(tables_dir, "fact_flights")
-    fact = exact_sample(merged, fraction, seed, "fact", n=merged_n).select(*MERGED_COLUMNS)
-    load_table(fact, table, location=posixpath.join(root, "warehouse", "fact_flights"))
-    loaded_n = sample_size(merged_n, fraction)
+    fact, _, loaded_n = draw_sample(merged, fraction, seed, "fact")
+    load_table(fact.select(*MERGED_COLUMNS), table,
+               location=posixpath.join(root, "warehouse", "fact_flights"))
     log.info("loaded %d rows into %s", loaded_n, table)
 
     report = query_table(spark, FACT_MONTHLY_SQL.format(table=table))
@@ -81,8 +81,7 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     report_n = report.count()
 
     labelled = merged.withColumn(ml.LABEL, delay_class(F.col("total_delay")))
-    split = exact_flag(labelled, TEST_FRACTION, seed, "split", "is_test", rounding="ceil",
-                       n=merged_n)
+    split = exact_flag(labelled, TEST_FRACTION, seed, "split", "is_test", rounding="ceil")
     model = ml.fit_classifier(split.filter(~F.col("is_test")), MODEL_FEATURES)
     ml.save_model(model, posixpath.join(root, "models", "delay_classifier"))
     scored = ml.score(model, split.filter(F.col("is_test")), keep=[ml.LABEL])

@@ -172,3 +172,13 @@ def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_stage(quarantine, run_dir(spark, tables_dir, "validation", "quarantine"))
     write_stage(passed, run_dir(spark, tables_dir, "validation", "passed"))
     return failures
+
+
+def route_delay_trend(spark: SparkSession, tables_dir: str, min_flights: int = 50) -> DataFrame:
+    """Monthly mean arrival delay per route with enough flights."""
+    return ops.route_delay_trend(inputs.clean(spark, tables_dir), min_flights)
+
+
+def hub_delay_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest airport's monthly departure delay against all others."""
+    return ops.hub_delay_comparison(inputs.clean(spark, tables_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punctuality.operators import pairing
 from punctuality.operators.cleaning import clean_flights
-from punctuality.operators.sampling import exact_sample, sample_size
+from punctuality.operators.sampling import draw_sample, sample_size
 from punctuality.plans import inputs
 from punctuality.plans.runs import run_dir, table_name
 from punctuality.schemas import MERGED_COLUMNS
@@ -44,9 +44,7 @@ def sampled_flights(spark: SparkSession, tables_dir: str, fraction: float = FRAC
     content draw independently."""
     flights = inputs.flights(spark, tables_dir)
     clean = clean_flights(flights, columns=list(flights.columns))
-    n = clean.count()
-    sample = exact_sample(clean, fraction, seed, "ingest", n=n)
-    return sample, n, sample_size(n, fraction)
+    return draw_sample(clean, fraction, seed, "ingest")
 
 
 def ingest_flights(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -108,10 +106,10 @@ def load_fact_flights(spark: SparkSession, tables_dir: str, fraction: float = FR
     table, replacing it, schema included; returns the table."""
     table = table or table_name(tables_dir, "fact_flights")
     merged = merged_sample_stage(spark, tables_dir, fraction, seed)
-    m = merged.count()
-    fact = exact_sample(merged, fraction, seed, "fact", n=m).select(*MERGED_COLUMNS)
-    load_table(fact, table, location=run_dir(spark, tables_dir, "warehouse", "fact_flights"))
-    log.info("loaded %d of %d merged rows into %s", sample_size(m, fraction), m, table)
+    fact, m, k = draw_sample(merged, fraction, seed, "fact")
+    load_table(fact.select(*MERGED_COLUMNS), table,
+               location=run_dir(spark, tables_dir, "warehouse", "fact_flights"))
+    log.info("loaded %d of %d merged rows into %s", k, m, table)
     return spark.table(table)
 
 

@@ -60,11 +60,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
             nulled = F.when(text.isin(MISSING_TOKENS), F.lit(None)).otherwise(text)
             if isinstance(field.dataType, (T.IntegerType, T.LongType)):
                 # Integers may be written as 12.0 by tools that saw a NaN.
-                col = F.try_cast(nulled, "double").cast(field.dataType)
+                col = nulled.try_cast("double").cast(field.dataType)
             elif isinstance(field.dataType, T.StringType):
                 col = F.when(col.isin(MISSING_TOKENS), F.lit(None)).otherwise(col)
             else:
-                col = F.try_cast(nulled, field.dataType.simpleString())
+                col = nulled.try_cast(field.dataType)
         else:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))
