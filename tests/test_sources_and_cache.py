@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from punctuality import schemas
 from punctuality.operators import metrics_kv as kv
