@@ -69,30 +69,50 @@ def scaler_stage(params: dict[str, tuple[float, float]], prefix: str = "z_") ->
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
 
 
+def weighted_scaler_params(grouped: DataFrame, features: list[str], weight: str):
+    """Mean and population std of each feature over weighted rows (two
+    passes over the small grouped table); a zero std becomes 1."""
+    w = F.col(weight)
+    first = grouped.agg(F.sum(w).alias("_n"), *[
+        F.sum(w * F.col(c)).alias(c) for c in features]).collect()[0]
+    n = first["_n"]
+    means = {c: first[c] / n for c in features}
+    second = grouped.agg(*[
+        F.sum(w * (F.col(c) - F.lit(means[c])) ** 2).alias(c) for c in features]).collect()[0]
+    params = {}
+    for c in features:
+        std = (second[c] / n) ** 0.5
+        params[c] = (means[c], std if std > 0 else 1.0)
+    return params
+
+
 def fit_classifier(train: DataFrame, features: list[str] | None = None,
                    max_iter: int = 200, tol: float = 1e-9) -> PipelineModel:
     """Fit scaler + multinomial logistic regression on ``train``.
 
-    ``train`` has the feature columns and ``target``. Raises unless all three
-    classes occur in it.
+    ``train`` has the feature columns and ``target``. Rows are grouped into
+    distinct (features, label) rows weighted by their count and persisted;
+    the scaler statistics, the class check and every L-BFGS pass read that
+    table, so ``train`` itself is read once. Raises unless all three classes
+    occur.
     """
     features = features or MODEL_FEATURES
     rows = train.select(*[F.col(c).cast("double").alias(c) for c in features],
                         F.col(LABEL).cast("double").alias(LABEL))
-    grouped = rows.groupBy(*features, LABEL).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    summary = grouped.agg(F.sum("_w").alias("n"),
-                          F.countDistinct(LABEL).alias("classes")).collect()[0]
-    if not summary["n"] or summary["classes"] < len(CLASSES):
-        raise ValueError("training rows must hold all three delay classes")
-    params = scaler_params(rows, features)
-    grouped = grouped.persist()
+    grouped = (rows.groupBy(*features, LABEL)
+               .agg(F.count(F.lit(1)).cast("double").alias("_w")).persist())
     try:
+        classes = grouped.select(LABEL).distinct().count()
+        if classes < len(CLASSES):
+            raise ValueError("training rows must hold all three delay classes")
+        n = grouped.agg(F.sum("_w")).collect()[0][0]
+        params = weighted_scaler_params(grouped, features, "_w")
         pipeline = Pipeline(stages=[
             scaler_stage(params),
             VectorAssembler(inputCols=[f"z_{c}" for c in features], outputCol="_features"),
             LogisticRegression(featuresCol="_features", labelCol=LABEL, weightCol="_w",
                                family="multinomial", maxIter=max_iter, tol=tol,
-                               regParam=1.0 / float(summary["n"]), elasticNetParam=0.0,
+                               regParam=1.0 / float(n), elasticNetParam=0.0,
                                standardization=False, fitIntercept=True),
         ])
         return pipeline.fit(grouped)

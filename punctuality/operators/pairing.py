@@ -152,27 +152,26 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
     ``same_day_pairs`` but without building pairs (see module doc).
     """
     by = list(by)
-    legs = clean.select(*DATE_PARTS, F.inline(F.array(
-        F.struct(F.lit(True).alias("_dep"), F.col("dep_delay").alias("_v")),
-        F.struct(F.lit(False).alias("_dep"), F.col("arr_delay").alias("_v")))))
-    hist = legs.groupBy(*DATE_PARTS, "_dep", "_v").agg(F.count(F.lit(1)).alias("_n"))
-
-    zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
-    arrivals = hist.filter(~F.col("_dep")).select(
-        *DATE_PARTS, F.col("_v").alias("_t"), F.lit(1).alias("_ord"),
-        F.col("_n").alias("_an"), (F.col("_v") * F.col("_n")).alias("_as"),
-        F.lit(None).cast("double").alias("_d"), F.lit(None).cast("long").alias("_dn"))
-    # Each departure delay d asks two questions of the arrivals: the count and
-    # sum of a < -d (order 0: placed before an arrival of equal value) and of
-    # a <= 15 - d (order 2: placed after it).
-    departures = hist.filter(F.col("_dep")).select(
-        *DATE_PARTS, F.inline(F.array(
-            F.struct((-F.col("_v")).alias("_t"), F.lit(0).alias("_ord")),
-            F.struct((F.lit(float(ON_TIME_LIMIT)) - F.col("_v")).alias("_t"),
-                     F.lit(2).alias("_ord")))),
-        zero_l.alias("_an"), zero_d.alias("_as"),
-        F.col("_v").alias("_d"), F.col("_n").alias("_dn"))
-    events = arrivals.unionByName(departures)
+    # Each clean row adds its arrival delay a as a value (order 1), and asks
+    # two questions for its departure delay d: the count and sum of arrival
+    # values a < -d (order 0, placed before an equal value) and a <= 15 - d
+    # (order 2, placed after it). Equal events are counted once with a
+    # multiplicity, combined map-side.
+    d_col, a_col = F.col("dep_delay"), F.col("arr_delay")
+    null_d = F.lit(None).cast("double")
+    emitted = clean.select(*DATE_PARTS, F.inline(F.array(
+        F.struct(a_col.alias("_t"), F.lit(1).alias("_ord"), null_d.alias("_d")),
+        F.struct((-d_col).alias("_t"), F.lit(0).alias("_ord"), d_col.alias("_d")),
+        F.struct((F.lit(float(ON_TIME_LIMIT)) - d_col).alias("_t"), F.lit(2).alias("_ord"),
+                 d_col.alias("_d")))))
+    hist = emitted.groupBy(*DATE_PARTS, "_t", "_ord", "_d").agg(F.count(F.lit(1)).alias("_n"))
+    is_arrival = F.col("_ord") == 1
+    zero = F.lit(0).cast("long")
+    events = hist.select(
+        *DATE_PARTS, "_t", "_ord", "_d",
+        F.when(is_arrival, F.col("_n")).otherwise(zero).alias("_an"),
+        F.when(is_arrival, F.col("_n") * F.col("_t")).otherwise(F.lit(0.0)).alias("_as"),
+        F.when(~is_arrival, F.col("_n")).alias("_dn"))
     running = (Window.partitionBy(*DATE_PARTS).orderBy("_t", "_ord")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_date = Window.partitionBy(*DATE_PARTS)

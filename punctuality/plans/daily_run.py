@@ -81,7 +81,8 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     report_n = report.count()
 
     labelled = merged.withColumn(ml.LABEL, delay_class(F.col("total_delay")))
-    split = exact_flag(labelled, TEST_FRACTION, seed, "split", "is_test", rounding="ceil")
+    split = stage(exact_flag(labelled, TEST_FRACTION, seed, "split", "is_test",
+                             rounding="ceil"), "split")
     model = ml.fit_classifier(split.filter(~F.col("is_test")), MODEL_FEATURES)
     ml.save_model(model, posixpath.join(root, "models", "delay_classifier"))
     scored = ml.score(model, split.filter(F.col("is_test")), keep=[ml.LABEL])

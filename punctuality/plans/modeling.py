@@ -23,6 +23,7 @@ from punctuality.plans.runs import run_dir
 from punctuality.plans.staging import FRACTION, SEED, merged_sample_stage
 from punctuality.schemas import DATE_PARTS, MODEL_FEATURES, WEATHER_READINGS
 from punctuality.session import path_exists
+from punctuality.sources import read_stage, write_stage
 
 TEST_FRACTION = 0.2
 
@@ -71,10 +72,14 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def labelled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of the flight sample with ``target`` and ``is_test``."""
+    """Pairs of the flight sample with ``target`` and ``is_test``, written
+    as the split stage so training and scoring read it rather than redraw."""
     merged = merged_sample_stage(spark, tables_dir, FRACTION, SEED)
     labelled = merged.withColumn(ml.LABEL, delay_class(F.col("total_delay")))
-    return exact_flag(labelled, TEST_FRACTION, SEED, "split", "is_test", rounding="ceil")
+    split = exact_flag(labelled, TEST_FRACTION, SEED, "split", "is_test", rounding="ceil")
+    path = run_dir(spark, tables_dir, "stages", "split")
+    write_stage(split, path)
+    return read_stage(spark, path)
 
 
 def train(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -141,6 +146,9 @@ def predict_arrival_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in ARRIVAL_FEATURES:
         rows = rows.filter(is_present(F.col(c).cast("double")))
     split = exact_flag(rows, TEST_FRACTION, SEED, "split", "is_test", rounding="ceil")
+    path = run_dir(spark, tables_dir, "stages", "arrival_split")
+    write_stage(split.select(*ARRIVAL_FEATURES, ml.LABEL, "is_test"), path)
+    split = read_stage(spark, path)
     model = ml.fit_classifier(split.filter(~F.col("is_test")), ARRIVAL_FEATURES)
     ml.save_model(model, run_dir(spark, tables_dir, "models", "arrival_classifier"))
     scored = ml.score(model, split.filter(F.col("is_test")), keep=[ml.LABEL])

@@ -77,3 +77,13 @@ def test_probability_histogram_has_thirty_cells(spark):
     assert cells[(0, 9)] == 1 and cells[(0, 2)] == 1 and cells[(2, 0)] == 1
     for c in range(3):
         assert sum(v for (k, _), v in cells.items() if k == c) == 2
+
+
+def testweighted_scaler_params_matches_plain_statistics(spark):
+    df = spark.createDataFrame([(1.0, 4.0), (2.0, 4.0), (2.0, 9.0), (7.0, 4.0)], "a double, b double")
+    plain = {r.feature: (r.mean, r.scale) for r in ml.fit_scaler(df, ["a", "b"]).collect()}
+    grouped = df.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    weighted = ml.weighted_scaler_params(grouped, ["a", "b"], "w")
+    for c in ("a", "b"):
+        assert math.isclose(plain[c][0], weighted[c][0], rel_tol=1e-12)
+        assert math.isclose(plain[c][1], weighted[c][1], rel_tol=1e-12)
