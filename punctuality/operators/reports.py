@@ -91,6 +91,7 @@ def top_delayed_routes(clean: DataFrame, min_flights: int = 50, top: int = 20) -
               .filter(F.col("flights") >= min_flights))
     order = [F.desc("avg_arr_delay"), F.asc("origin"), F.asc("dest")]
     best = routes.orderBy(*order).limit(top)
+    # The ranking window sees only the ``top`` rows kept above.
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "origin", "dest", "flights", "avg_arr_delay")
 

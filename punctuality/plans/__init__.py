@@ -11,7 +11,7 @@ import importlib.resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL of a job, from ``plans/sql/<name>.sql``.
+    """The SQL statement of a job's result, from ``plans/sql/<name>.sql``.
 
     Each file states in plain SQL, over tables named ``flights``, ``weather``
     and ``metric_cache``, what the job of that name returns; tests compare the

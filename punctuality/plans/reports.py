@@ -165,13 +165,31 @@ def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedupe_flights(inputs.flights(spark, tables_dir))
 
 
-def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows breaking each feed rule. Failing rows are written to a
-    quarantine table with the rules they break, the rest to a passed table."""
-    failures, quarantine, passed = cleaning.validate_flights(inputs.flights(spark, tables_dir))
-    write_stage(quarantine, run_dir(spark, tables_dir, "validation", "quarantine"))
-    write_stage(passed, run_dir(spark, tables_dir, "validation", "passed"))
-    return failures
+def validate_flights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rows breaking each feed rule.
+
+    One pass over the feed writes every row with the rules it breaks,
+    partitioned into ``status=quarantine`` and ``status=passed``; the rule
+    counts then come from the (small) quarantine part alone."""
+    path = path or run_dir(spark, tables_dir, "validated")
+    checked = cleaning.with_broken_rules(inputs.flights(spark, tables_dir))
+    status = F.when(F.size("broken_rules") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
+    write_stage(checked.withColumn("status", status), path, partition_by=["status"])
+    stored = spark.read.parquet(path)
+    broken = (stored.filter(F.col("status") == "quarantine")
+              .select(F.explode("broken_rules").alias("rule"))
+              .groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows")))
+    rules = spark.createDataFrame([(r,) for r in cleaning.VALIDATION_RULES], "rule string")
+    return (rules.join(broken, "rule", "left")
+            .select("rule", F.coalesce(F.col("failed_rows"), F.lit(0)).cast("long")
+                    .alias("failed_rows")))
+
+
+def passed_flights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The rows a validation run passed on, unchanged."""
+    path = path or run_dir(spark, tables_dir, "validated")
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("status") == "passed").drop("status", "broken_rules")
 
 
 def route_delay_trend(spark: SparkSession, tables_dir: str, min_flights: int = 50) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path`` as Parquet, replacing what is there."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to ``path`` as Parquet, replacing the whole folder (also
+    partitions the new data no longer has, whatever the session's partition
+    overwrite mode)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

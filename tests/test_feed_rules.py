@@ -60,3 +60,17 @@ def test_upsert_resumes_and_replays_safely(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == expected
     assert len(CurrentFlights(spark, str(tmp_path / "t")).committed()) == 6
     assert again.filter(F.col("flight_id") == 0).collect()[0].dep_delay == 5.0
+
+
+def test_validation_rerun_replaces_old_quarantine(spark, tmp_path):
+    from punctuality.plans import reports
+    out = str(tmp_path / "validated")
+    dirty, clean = tmp_path / "dirty", tmp_path / "clean"
+    for folder, rows in ((dirty, [(1, 2023, 2, 30, 5.0, 5.0), (2, 2023, 1, 5, 1.0, 1.0)]),
+                         (clean, [(2, 2023, 1, 5, 1.0, 1.0)])):
+        fx.flights(spark, rows).write.parquet(str(folder / "flights.parquet"))
+    first = {r.rule: r.failed_rows for r in reports.validate_flights(spark, str(dirty), out).collect()}
+    assert first["bad_date"] == 1
+    second = {r.rule: r.failed_rows for r in reports.validate_flights(spark, str(clean), out).collect()}
+    assert set(second.values()) == {0}
+    assert reports.passed_flights(spark, str(clean), out).count() == 1
