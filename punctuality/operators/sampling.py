@@ -61,6 +61,8 @@ def _cut(drawn: DataFrame, size) -> tuple[int, int, int, int, int]:
     hist = _histogram(drawn, 64 - _BITS)
     n = sum(c for _, c in hist)
     k = size(n)
+    if k <= 0 or k >= n:
+        return n, k, 0, 0, 0
     below, shift = 0, 64 - _BITS
     while True:
         running = below

@@ -66,3 +66,9 @@ def test_flag_marks_exactly_k_and_keeps_every_row(spark):
     flagged = exact_flag(df, 0.2, 42, "split", "is_test", rounding="ceil")
     assert flagged.count() == n
     assert flagged.filter(F.col("is_test")).count() == sample_size(n, 0.2, "ceil")
+
+
+def test_empty_input_gives_empty_sample(spark):
+    df = spark.createDataFrame([], "id long, v double")
+    assert exact_sample(df, 0.1, 42, "ingest").count() == 0
+    assert exact_flag(df, 0.2, 42, "split", "is_test", rounding="ceil").count() == 0
