@@ -15,24 +15,30 @@ def flight_quality_report(flights: DataFrame) -> DataFrame:
     """Per column: NULL count, NaN count (0 for non-float columns) and exact
     distinct non-NULL values (all NaN as one value, strings compared as is).
 
-    One aggregation computes every figure; Spark expands the distinct counts
-    into one shuffle of (column, value) keys.
+    NULL and NaN counts come from one aggregation pass. Each column's
+    distinct count is its own branch that reads only that column from
+    Parquet and combines duplicates map-side, so no row is copied per
+    column; the branches run in one job.
     """
-    aggs, names = [], []
+    counts = []
     for field in flights.schema.fields:
         c = F.col(field.name)
         is_float = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-        aggs += [F.sum(c.isNull().cast("long")).alias(f"{field.name}__null"),
-                 (F.sum(F.isnan(c).cast("long")) if is_float else F.lit(0).cast("long"))
-                 .alias(f"{field.name}__nan"),
-                 F.countDistinct(c).alias(f"{field.name}__distinct")]
-        names.append(field.name)
-    wide = flights.agg(*aggs)
-    stack = ", ".join(
-        f"'{n}', coalesce(`{n}__null`, 0L), coalesce(`{n}__nan`, 0L), `{n}__distinct`"
-        for n in names)
-    return wide.selectExpr(
-        f"stack({len(names)}, {stack}) AS (column_name, null_rows, nan_rows, distinct_values)")
+        counts += [F.sum(c.isNull().cast("long")).alias(f"{field.name}__null"),
+                   (F.sum(F.isnan(c).cast("long")) if is_float else F.lit(0).cast("long"))
+                   .alias(f"{field.name}__nan")]
+    names = flights.columns
+    stack = ", ".join(f"'{n}', coalesce(`{n}__null`, 0L), coalesce(`{n}__nan`, 0L)" for n in names)
+    missing = flights.agg(*counts).selectExpr(
+        f"stack({len(names)}, {stack}) AS (column_name, null_rows, nan_rows)")
+    distinct = None
+    for n in names:
+        one = (flights.select(F.col(n).alias("v")).filter(F.col("v").isNotNull()).distinct()
+               .agg(F.count(F.lit(1)).alias("distinct_values"))
+               .select(F.lit(n).alias("column_name"), "distinct_values"))
+        distinct = one if distinct is None else distinct.unionByName(one)
+    return missing.join(distinct, "column_name").select(
+        "column_name", "null_rows", "nan_rows", "distinct_values")
 
 
 def duplicate_flight_report(flights: DataFrame) -> DataFrame:
