@@ -3,10 +3,11 @@
 Plain Parquet has no row-level update, so the table is kept merge-on-read:
 each load-date batch is written as its own partition of a delta folder, a
 commit log records which batches are applied, and the current table is the
-latest version per flight_id over the base and the committed deltas (one
-hash aggregation that combines map-side). Applying a batch costs a write of
-that batch, not a rewrite of the table; ``compact`` folds the deltas into a
-new base when the log grows long.
+latest version per flight_id over the newest base and the committed deltas
+after it (one hash aggregation that combines map-side). Applying a batch
+costs a write of that batch, not a rewrite of the table; ``compact`` folds
+the deltas into a new base, recorded in a base log with the last batch it
+covers, so later reads skip the older deltas by partition pruning.
 
 Restart safety: a batch counts as applied only once its commit row is
 written. After a stop, pending batches are rewritten (their partitions are
@@ -33,15 +34,16 @@ BATCH = "batch_date"
 
 
 class CurrentFlights:
-    """The keyed table at ``path``: ``base/``, ``deltas/batch_date=...``,
-    ``commits/`` (one row per applied batch)."""
+    """The keyed table at ``path``: ``deltas/batch_date=...``, ``commits/``
+    (one row per applied batch), ``bases/through=...`` (compacted tables)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.deltas = posixpath.join(self.path, "deltas")
         self.commits = posixpath.join(self.path, "commits")
-        self.base = posixpath.join(self.path, "base")
+        self.bases = posixpath.join(self.path, "bases")
+        self.base_log = posixpath.join(self.path, "base_log")
 
     def committed(self) -> list[date]:
         """Applied batch dates, ascending (one per load day: a small list)."""
@@ -50,14 +52,21 @@ class CurrentFlights:
         rows = self.spark.read.parquet(self.commits).select(BATCH).distinct().collect()
         return sorted(r[BATCH] for r in rows)
 
+    def latest_base(self) -> date | None:
+        """The last batch folded into the newest base, if any."""
+        if not path_exists(self.spark, self.base_log):
+            return None
+        return self.spark.read.parquet(self.base_log).agg(F.max("through")).collect()[0][0]
+
     def apply(self, feed: DataFrame, batches_per_job: int = 31,
-              stop_after: int | None = None) -> DataFrame:
+              stop_after: int | None = None, compact_every: int | None = None) -> DataFrame:
         """Apply every batch of ``feed`` later than the last committed one.
 
         Batches are the UTC dates of loaded_at, in ascending order; up to
         ``batches_per_job`` consecutive batches share one write and one commit
         row each. ``stop_after`` stops after that many batches, as a stop
-        would."""
+        would. With ``compact_every``, a new base is written once that many
+        committed batches lie past the newest base."""
         done = self.committed()
         last = done[-1] if done else None
         batched = feed.select(*FLIGHT_COLUMNS).withColumn(BATCH, load_date(F.col("loaded_at")))
@@ -73,14 +82,21 @@ class CurrentFlights:
              .partitionBy(BATCH).parquet(self.deltas))
             log = self.spark.createDataFrame([(d,) for d in group], f"{BATCH} date")
             log.coalesce(1).write.mode("append").parquet(self.commits)
+        if compact_every:
+            base = self.latest_base()
+            since = [d for d in self.committed() if base is None or d > base]
+            if len(since) >= compact_every:
+                self.compact()
         return self.current()
 
     def current(self) -> DataFrame:
         """The table as of the last committed batch."""
         parts = []
-        if path_exists(self.spark, self.base):
-            parts.append(self.spark.read.schema(FLIGHTS).parquet(self.base))
-        done = self.committed()
+        base = self.latest_base()
+        if base is not None:
+            parts.append(self.spark.read.schema(FLIGHTS).parquet(
+                posixpath.join(self.bases, f"through={base.isoformat()}")))
+        done = [d for d in self.committed() if base is None or d > base]
         if done and path_exists(self.spark, self.deltas):
             deltas = self.spark.read.parquet(self.deltas)
             parts.append(deltas.filter(F.col(BATCH).isin(done)).select(*FLIGHT_COLUMNS))
@@ -91,9 +107,16 @@ class CurrentFlights:
             rows = rows.unionByName(more)
         return dedupe_flights(rows)
 
-    def compact(self, version: str) -> str:
-        """Write the current table as a new base folder named ``version``;
-        callers switch to it by constructing the table with that base."""
-        target = posixpath.join(self.path, f"base_{version}")
+    def compact(self) -> date | None:
+        """Write the current table as a new base covering every committed
+        batch, then record it; a stop before the record leaves the old base
+        in use. Returns the last batch the base covers."""
+        done = self.committed()
+        if not done:
+            return None
+        through = done[-1]
+        target = posixpath.join(self.bases, f"through={through.isoformat()}")
         self.current().write.mode("overwrite").parquet(target)
-        return target
+        (self.spark.createDataFrame([(through,)], "through date")
+         .coalesce(1).write.mode("append").parquet(self.base_log))
+        return through

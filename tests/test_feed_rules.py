@@ -74,3 +74,17 @@ def test_validation_rerun_replaces_old_quarantine(spark, tmp_path):
     second = {r.rule: r.failed_rows for r in reports.validate_flights(spark, str(clean), out).collect()}
     assert set(second.values()) == {0}
     assert reports.passed_flights(spark, str(clean), out).count() == 1
+
+
+def test_compaction_keeps_the_table_and_prunes_old_deltas(spark, tmp_path):
+    rows = []
+    for day in range(8):
+        for fid in range(4):
+            rows.append((fid, 2023, 1, 1, float(day), float(fid), fx.delivered(day, fid)))
+    feed = fx.flights(spark, rows)
+    expected = sorted(map(tuple, dedupe_flights(feed).collect()))
+    table = CurrentFlights(spark, str(tmp_path / "t"))
+    table.apply(feed, batches_per_job=3, stop_after=5, compact_every=4)
+    assert table.latest_base() is not None
+    final = CurrentFlights(spark, str(tmp_path / "t")).apply(feed, batches_per_job=3)
+    assert sorted(map(tuple, final.collect())) == expected
