@@ -18,8 +18,8 @@ from punctuality.operators import metrics_kv as kv
 from punctuality.operators import pairing
 from punctuality.operators import reports as ops
 from punctuality.plans import inputs
-from punctuality.plans.runs import run_dir, table_name
-from punctuality.plans.staging import FACT_CATEGORY_COUNTS_SQL, load_fact_flights
+from punctuality.plans.runs import run_dir
+from punctuality.plans.staging import FACT_CATEGORY_COUNTS_SQL, FACT_TABLE, load_fact_flights
 from punctuality.sources import query_table, read_stage, write_stage
 
 
@@ -67,7 +67,7 @@ def publish_delay_counts(spark: SparkSession, tables_dir: str, as_of: datetime |
     """Upsert the fact table's per-category counts into the cache, then
     stamp ``last_update`` with the run time. With ``load`` the fact table is
     (re)loaded first, as in the daily run."""
-    table = table_name(tables_dir, "fact_flights")
+    table = FACT_TABLE
     if load:
         load_fact_flights(spark, tables_dir, table=table)
     counts = query_table(spark, FACT_CATEGORY_COUNTS_SQL.format(table=table))

@@ -29,9 +29,9 @@ from punctuality.operators import reports as ops
 from punctuality.operators.sampling import draw_sample, exact_flag
 from punctuality.plans import inputs
 from punctuality.plans.modeling import TEST_FRACTION
-from punctuality.plans.runs import run_dir, table_name
+from punctuality.plans.runs import run_dir
 from punctuality.plans.staging import (FACT_CATEGORY_COUNTS_SQL, FACT_MONTHLY_SQL,
-                                       FRACTION, SEED, sampled_flights)
+                                       FACT_TABLE, FRACTION, SEED, sampled_flights)
 from punctuality.schemas import MERGED_COLUMNS, MODEL_FEATURES
 from punctuality.session import delete_path
 from punctuality.sources import export_csv, load_table, query_table, read_stage, write_stage
@@ -65,7 +65,7 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     merged_n = merged.count()
     log.info("merged rows: %d", merged_n)
 
-    table = table_name(tables_dir, "fact_flights")
+    table = FACT_TABLE
     fact, _, loaded_n = draw_sample(merged, fraction, seed, "fact")
     load_table(fact.select(*MERGED_COLUMNS), table,
                location=posixpath.join(root, "warehouse", "fact_flights"))

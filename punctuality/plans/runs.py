@@ -1,7 +1,7 @@
 """Where a job's outputs live: one folder per input folder.
 
-Stages, the warehouse table, models and the published cache of the jobs
-over one folder of tables live under
+Stages, the warehouse table's files, models and the published cache of the
+jobs over one folder of tables live under
 ``<spark.checkpoint.dir>/punctuality/runs/<name>-<hash>``, so runs over
 different inputs never overwrite each other and a rerun replaces its own
 outputs.
@@ -23,9 +23,3 @@ def run_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     slug = re.sub(r"[^A-Za-z0-9_.-]", "_", base)
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     return posixpath.join(work_dir(spark, "runs", f"{slug}-{digest}"), *parts)
-
-
-def table_name(tables_dir: str, name: str) -> str:
-    """Catalog name of a warehouse table built from ``tables_dir``."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{name}_{digest}"

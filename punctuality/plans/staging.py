@@ -15,7 +15,7 @@ from punctuality.operators import pairing
 from punctuality.operators.cleaning import clean_flights
 from punctuality.operators.sampling import draw_sample, sample_size
 from punctuality.plans import inputs
-from punctuality.plans.runs import run_dir, table_name
+from punctuality.plans.runs import run_dir
 from punctuality.schemas import MERGED_COLUMNS
 from punctuality.sources import load_table, query_table, read_stage, write_stage
 
@@ -23,6 +23,8 @@ log = logging.getLogger("punctuality")
 
 FRACTION = 0.1
 SEED = 42
+# The warehouse table each load replaces.
+FACT_TABLE = "fact_flights"
 
 # The month-by-category report run against the warehouse after each load.
 FACT_MONTHLY_SQL = """
@@ -104,7 +106,7 @@ def load_fact_flights(spark: SparkSession, tables_dir: str, fraction: float = FR
                       seed: int = SEED, table: str | None = None) -> DataFrame:
     """Load an exact seeded sample of the sampled pairs into the warehouse
     table, replacing it, schema included; returns the table."""
-    table = table or table_name(tables_dir, "fact_flights")
+    table = table or FACT_TABLE
     merged = merged_sample_stage(spark, tables_dir, fraction, seed)
     fact, m, k = draw_sample(merged, fraction, seed, "fact")
     load_table(fact.select(*MERGED_COLUMNS), table,
@@ -129,14 +131,12 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, fraction: float = FRA
 def fact_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pipeline's own report: month by category over the loaded fact
     table (a sample of pairs of a sample)."""
-    table = table_name(tables_dir, "fact_flights")
-    load_fact_flights(spark, tables_dir, table=table)
-    return query_table(spark, FACT_MONTHLY_SQL.format(table=table))
+    load_fact_flights(spark, tables_dir, table=FACT_TABLE)
+    return query_table(spark, FACT_MONTHLY_SQL.format(table=FACT_TABLE))
 
 
 def fact_table_query(spark: SparkSession, tables_dir: str, sql: str | None = None) -> DataFrame:
     """Run caller SQL against the fact table; ``{table}`` in the text names
     it. The default is the per-category count the cache publishes."""
-    table = table_name(tables_dir, "fact_flights")
-    load_fact_flights(spark, tables_dir, table=table)
-    return query_table(spark, (sql or FACT_CATEGORY_COUNTS_SQL).format(table=table))
+    load_fact_flights(spark, tables_dir, table=FACT_TABLE)
+    return query_table(spark, (sql or FACT_CATEGORY_COUNTS_SQL).format(table=FACT_TABLE))
