@@ -9,7 +9,10 @@ checkpoint resumes where it left off and writes no row twice.
 
 from punctuality.streaming.feed import (
     clean_ingest, daily_delay_windows, publish_category_counts, read_feed,
-    running_category_counts)
+    running_category_counts, start_clean_ingest, start_daily_delay_windows,
+    start_publish_category_counts, start_running_category_counts, window_table)
 
 __all__ = ["clean_ingest", "daily_delay_windows", "publish_category_counts",
-           "read_feed", "running_category_counts"]
+           "read_feed", "running_category_counts", "start_clean_ingest",
+           "start_daily_delay_windows", "start_publish_category_counts",
+           "start_running_category_counts", "window_table"]
