@@ -16,8 +16,10 @@ Two ways to compute on those pairs live here:
   delay values, then, per date, a running sum over arrival delays ordered by
   value answers "how many arrivals a satisfy d + a < 0, or d + a <= 15" for
   every departure delay d. Work is proportional to distinct values per date,
-  not to the square of flights per date, and the result is exact whenever
-  delays are whole minutes (as the feed delivers them).
+  not to the square of flights per date. That is exact when a date's delays
+  are whole numbers (as the feed delivers minutes); a date with fractional
+  values pairs its distinct values directly, so the result always equals the
+  literal pair computation.
 """
 
 from __future__ import annotations
@@ -172,10 +174,15 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
         F.when(is_arrival, F.col("_n")).otherwise(zero).alias("_an"),
         F.when(is_arrival, F.col("_n") * F.col("_t")).otherwise(F.lit(0.0)).alias("_as"),
         F.when(~is_arrival, F.col("_n")).alias("_dn"))
+    whole_date = Window.partitionBy(*DATE_PARTS)
+    # The running-sum answer equals the literal d + a test when every value of
+    # the date is a whole number below 2**52 (then 15 - d and every sum are
+    # exact). Other dates pair their distinct values directly instead.
+    whole = (F.col("_t") == F.floor(F.col("_t"))) & (F.abs(F.col("_t")) < F.lit(2.0 ** 52))
+    events = events.withColumn("_whole", F.min(whole.cast("int")).over(whole_date))
     running = (Window.partitionBy(*DATE_PARTS).orderBy("_t", "_ord")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole_date = Window.partitionBy(*DATE_PARTS)
-    events = events.select(
+    integral = events.filter(F.col("_whole") == 1).select(
         *DATE_PARTS, "_ord", "_d", "_dn",
         F.sum("_an").over(running).alias("_c"), F.sum("_as").over(running).alias("_s"),
         F.sum("_an").over(whole_date).alias("_ntot"), F.sum("_as").over(whole_date).alias("_stot"))
@@ -184,9 +191,20 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
              _contribution(ON_TIME, -dn * c, -dn * (d * c + s))]
     upto = [_contribution(ON_TIME, dn * c, dn * (d * c + s)),
             _contribution(LATE, dn * (n_all - c), dn * (d * (n_all - c) + (s_all - s)))]
-    parts = events.filter(F.col("_ord") != 1).select(
+    parts = integral.filter(F.col("_ord") != 1).select(
         *DATE_PARTS,
         F.inline(F.when(F.col("_ord") == 0, F.array(*below)).otherwise(F.array(*upto))))
+
+    other = events.filter(F.col("_whole") == 0)
+    values_a = other.filter(F.col("_ord") == 1).select(
+        *DATE_PARTS, F.col("_t").alias("_a"), F.col("_an").alias("_na"))
+    values_d = other.filter(F.col("_ord") == 0).select(*DATE_PARTS, "_d", "_dn")
+    direct = join_on_date(values_d, values_a, "inner")
+    pair_total = F.col("_d") + F.col("_a")
+    weight = F.col("_dn") * F.col("_na")
+    parts = parts.unionByName(direct.select(
+        *DATE_PARTS, delay_bucket(pair_total).alias("delay_category"),
+        weight.cast("long").alias("_cnt"), (weight * pair_total).cast("double").alias("_sum")))
     per_date = parts.groupBy(*DATE_PARTS, "delay_category").agg(
         F.sum("_cnt").alias("_cnt"), F.sum("_sum").alias("_sum"))
     weighted = _with_weight(per_date, weather)

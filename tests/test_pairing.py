@@ -78,3 +78,22 @@ def test_cumulative_totals_equal_brute_force(spark):
         return sorted((r.month, r.delay_category, r.num_flights, r.sum_delay) for r in df.collect())
 
     assert rows(fast) == rows(brute)
+
+
+def test_fractional_delays_fall_back_to_exact_pairs(spark):
+    rng = random.Random(5)
+    rows = [(i, 2013, 1, rng.choice([1, 2, None]),
+             rng.choice([-0.5, 0.25, 7.5, 14.75, 15.0, 0.1, 0.2, -15.1]),
+             rng.choice([0.3, 0.7, -0.25, 0.0, 14.9, 1e-9])) for i in range(80)]
+    rows += [(100 + i, 2013, 1, 9, float(i % 7 - 3), float(i % 11)) for i in range(30)]
+    clean = _clean(spark, rows)
+    weather = fx.weather(spark, [(2013, 1, 1), (2013, 1, 9)])
+    fast = {(r.delay_category): (r.num_flights, r.sum_delay)
+            for r in pairing.pair_category_totals(clean, weather, by=()).collect()}
+    brute = {(r.delay_category): (r.n, r.s) for r in
+             pairing.same_day_pairs(clean, weather).groupBy("delay_category")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_delay").alias("s")).collect()}
+    assert set(fast) == set(brute)
+    for k in fast:
+        assert fast[k][0] == brute[k][0]
+        assert abs(fast[k][1] - brute[k][1]) <= 1e-9 * max(1.0, abs(brute[k][1]))
