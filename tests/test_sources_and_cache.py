@@ -109,3 +109,27 @@ def test_publish_sends_fields_then_last_update(spark, tmp_path):
     lines = open(log).read().splitlines()
     assert sorted(lines[:2]) == ["hset delay:early count 2", "hset delay:late count 7"]
     assert lines[-1] == "set last_update t"
+
+
+def test_export_round_trip_keeps_header_and_values(spark, tmp_path):
+    import glob
+    import math
+
+    from punctuality.plans import reports as jobs
+    from tests.conftest import data_dir
+    tables = data_dir("sf0.001")
+    path = str(tmp_path / "monthly_csv")
+    text_rows = jobs.export_report_csv(spark, tables, path=path).collect()
+    files = glob.glob(f"{path}/*.csv")
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()
+    assert lines[0] == "month,delay_category,num_flights,avg_delay"
+    assert sum(1 for line in lines if line.startswith("month,")) == 1
+    stats = {(r.month, r.delay_category): r for r in jobs.monthly_delay_stats(spark, tables).collect()}
+    assert len(text_rows) == len(stats)
+    for r in text_rows:
+        ref = stats[(int(r.month), r.delay_category)]
+        assert int(r.num_flights) == ref.num_flights
+        assert math.isclose(float(r.avg_delay), ref.avg_delay, rel_tol=1e-9)
+    jobs.export_report_csv(spark, tables, path=path)
+    assert len(glob.glob(f"{path}/*.csv")) == 1
