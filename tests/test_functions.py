@@ -45,3 +45,10 @@ def test_load_date_is_utc_whatever_the_session_zone(spark):
         assert str(df.select(load_date(F.col("ts"))).collect()[0][0]) == "2024-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_command_line_lists_the_jobs():
+    from punctuality.__main__ import jobs
+    names = jobs()
+    assert "monthly_delay_stats" in names and "train_delay_model" in names
+    assert "model_path" not in names and "sampled_flights" not in names
