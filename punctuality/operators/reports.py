@@ -188,3 +188,51 @@ def hub_delay_comparison(clean: DataFrame) -> DataFrame:
         F.sum(F.when(~is_hub, F.col("n")).otherwise(0)).alias("other_flights"),
         F.try_divide(F.sum(F.when(~is_hub, F.col("s"))), F.sum(F.when(~is_hub, F.col("n"))))
         .alias("other_avg_dep_delay"))
+
+
+def _busiest_airport(clean: DataFrame) -> DataFrame:
+    """One row, ``hub``: the airport in most clean rows as origin or
+    destination (ties to the smaller code)."""
+    ends = clean.select(F.inline(F.array(
+        F.struct(normalize_code(F.col("origin")).alias("airport")),
+        F.struct(normalize_code(F.col("dest")).alias("airport")))))
+    return (ends.groupBy("airport").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), F.asc("airport")).limit(1)
+            .select(F.col("airport").alias("hub")))
+
+
+def carrier_hub_share(clean: DataFrame) -> DataFrame:
+    """Per carrier: flights, the share touching the busiest airport (as
+    origin or destination), and mean arrival delay on and off the hub.
+
+    The hub is one value, found by a top-1 over airports and used as a
+    literal, so the tagging stays a plain projection."""
+    rows = clean.select(normalize_code(F.col("carrier")).alias("carrier"),
+                        normalize_code(F.col("origin")).alias("origin"),
+                        normalize_code(F.col("dest")).alias("dest"), "arr_delay")
+    per = (rows.groupBy("carrier", "origin", "dest")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("arr_delay").alias("s")))
+    found = _busiest_airport(clean).collect()
+    hub = F.lit(found[0]["hub"] if found else None)
+    on = F.coalesce((F.col("origin") == hub) | (F.col("dest") == hub), F.lit(False))
+    return per.groupBy("carrier").agg(
+        F.sum("n").alias("flights"),
+        (F.sum(F.when(on, F.col("n")).otherwise(0)) / F.sum("n")).alias("hub_share"),
+        F.try_divide(F.sum(F.when(on, F.col("s"))), F.sum(F.when(on, F.col("n"))))
+        .alias("hub_avg_arr_delay"),
+        F.try_divide(F.sum(F.when(~on, F.col("s"))), F.sum(F.when(~on, F.col("n"))))
+        .alias("other_avg_arr_delay"))
+
+
+def tail_utilisation(flights: DataFrame) -> DataFrame:
+    """Per aircraft (non-NULL tailnum, compared exactly) and month: delivered
+    flights (distinct flight_id), distinct routes and airlines flown."""
+    rows = flights.filter(F.col("tailnum").isNotNull()).select(
+        "tailnum", "month", "flight_id",
+        normalize_code(F.col("origin")).alias("origin"),
+        normalize_code(F.col("dest")).alias("dest"),
+        normalize_code(F.col("carrier")).alias("carrier"))
+    return rows.groupBy("tailnum", "month").agg(
+        F.countDistinct("flight_id").alias("flights"),
+        F.countDistinct("origin", "dest").alias("routes"),
+        F.countDistinct("carrier").alias("carriers"))

@@ -200,3 +200,13 @@ def route_delay_trend(spark: SparkSession, tables_dir: str, min_flights: int = 5
 def hub_delay_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest airport's monthly departure delay against all others."""
     return ops.hub_delay_comparison(inputs.clean(spark, tables_dir))
+
+
+def carrier_hub_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each airline's flying touches the busiest airport."""
+    return ops.carrier_hub_share(inputs.clean(spark, tables_dir))
+
+
+def tail_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, routes and airlines per aircraft and month."""
+    return ops.tail_utilisation(inputs.flights(spark, tables_dir))
