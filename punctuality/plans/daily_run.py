@@ -77,7 +77,7 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     report = read_stage(spark, report_path)
     write_stage(ops.monthly_pivot(report), posixpath.join(root, "reports", "monthly_pivot"))
     export_csv(report.orderBy(F.asc_nulls_last("month"), "delay_category"),
-               posixpath.join(root, "reports", "monthly_stats_csv"))
+               posixpath.join(root, "reports", "monthly_stats_csv"), single_file=True)
     report_n = report.count()
 
     labelled = merged.withColumn(ml.LABEL, delay_class(F.col("total_delay")))

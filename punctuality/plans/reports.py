@@ -64,7 +64,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str, path: str | None = N
     """Write the monthly pair summary as CSV with a header and read it back
     as text, the way an outside reader sees it."""
     path = path or run_dir(spark, tables_dir, "reports", "monthly_delay_stats_csv")
-    export_csv(monthly_delay_stats(spark, tables_dir), path)
+    export_csv(monthly_delay_stats(spark, tables_dir), path, single_file=True)
     return (spark.read.option("header", True).option("inferSchema", False).csv(path)
             .select("month", "delay_category", "num_flights", "avg_delay"))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write ``df`` as a CSV folder with one header line, replacing it.
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as a CSV folder with a header, replacing it.
 
-    Report tables are small (bounded by months and categories), so by default
-    they are written as one file that outside readers can open directly.
-    Doubles are written with Spark's shortest round-trip text.
+    With ``single_file`` the rows go through one task into one file with a
+    single header line, which outside readers open directly; use it only for
+    tables of bounded size such as the monthly report (months x categories).
+    Otherwise each part file carries its own header.
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
