@@ -94,10 +94,17 @@ def merge_delays(spark: SparkSession, tables_dir: str, path: str | None = None)
 
 def merged_sample_stage(spark: SparkSession, tables_dir: str, fraction: float = FRACTION,
                         seed: int = SEED, path: str | None = None) -> DataFrame:
-    """Pairs of the ingest sample with weather, with pair keys, as a stage."""
+    """Pairs of the ingest sample with weather, with pair keys, as a stage.
+
+    The sample is staged first (every feed column), so the pairing reads a
+    tenth of the feed instead of drawing the sample again for each of its
+    passes."""
     path = path or run_dir(spark, tables_dir, "stages", "merged")
+    sample_path = run_dir(spark, tables_dir, "stages", "flights_sample_all")
     sample, _, _ = sampled_flights(spark, tables_dir, fraction, seed)
-    merged = pairing.same_day_pairs(sample, inputs.weather(spark, tables_dir), keep_keys=True)
+    write_stage(sample, sample_path)
+    merged = pairing.same_day_pairs(read_stage(spark, sample_path),
+                                    inputs.weather(spark, tables_dir), keep_keys=True)
     write_stage(merged, path)
     return read_stage(spark, path)
 
