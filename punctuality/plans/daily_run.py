@@ -25,7 +25,6 @@ from punctuality.operators import metrics_kv as kv
 from punctuality.operators import model as ml
 from punctuality.operators import pairing
 from punctuality.operators import reports as ops
-
 from punctuality.operators.sampling import draw_sample, exact_flag
 from punctuality.plans import inputs
 from punctuality.plans.modeling import TEST_FRACTION
@@ -100,6 +99,3 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     rows = [("clean", clean_n), ("sampled", sampled_n), ("merged", merged_n),
             ("loaded", loaded_n), ("report", report_n), ("published", published_n)]
     return spark.createDataFrame(rows, "stage string, rows bigint")
-
-
-
