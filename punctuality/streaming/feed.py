@@ -29,10 +29,15 @@ INGEST_COLUMNS = ["flight_id", "year", "month", "day", "dep_time", "dep_delay",
 ACCEPT_DAYS = 3
 
 
-def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream feed files (Parquet) as they land, oldest first."""
-    return (spark.readStream.schema(FLIGHTS)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+              recursive: bool = False) -> DataFrame:
+    """Stream feed files (Parquet, the feed's schema) as they land, oldest
+    first; with ``recursive`` files in sub-folders count too."""
+    reader = (spark.readStream.schema(FLIGHTS)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(landing_dir)
 
 
 CATCH_UP = {"availableNow": True}
