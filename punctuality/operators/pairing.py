@@ -16,10 +16,10 @@ Two ways to compute on those pairs live here:
   delay values, then, per date, a running sum over arrival delays ordered by
   value answers "how many arrivals a satisfy d + a < 0, or d + a <= 15" for
   every departure delay d. Work is proportional to distinct values per date,
-  not to the square of flights per date. That is exact when a date's delays
-  are whole numbers (as the feed delivers minutes); a date with fractional
-  values pairs its distinct values directly, so the result always equals the
-  literal pair computation.
+  not to the square of flights per date. Counts equal the literal pair
+  computation for any delay values: the few value pairs whose rounded sum
+  could fall on the other side of the 15-minute limit are found by an
+  equi-join on narrow value buckets and checked one by one.
 """
 
 from __future__ import annotations
@@ -175,15 +175,14 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
         F.when(is_arrival, F.col("_n") * F.col("_t")).otherwise(F.lit(0.0)).alias("_as"),
         F.when(~is_arrival, F.col("_n")).alias("_dn"))
     whole_date = Window.partitionBy(*DATE_PARTS)
-    # The running-sum answer equals the literal d + a test when every value of
-    # the date is a whole number below 2**52 (then 15 - d and every sum are
-    # exact). Other dates pair their distinct values directly instead.
-    whole = (F.col("_t") == F.floor(F.col("_t"))) & (F.abs(F.col("_t")) < F.lit(2.0 ** 52))
-    events = events.withColumn("_whole", F.min(whole.cast("int")).over(whole_date))
     running = (Window.partitionBy(*DATE_PARTS).orderBy("_t", "_ord")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    integral = events.filter(F.col("_whole") == 1).select(
-        *DATE_PARTS, "_ord", "_d", "_dn",
+    # Width of the value buckets used below: far wider than the rounding of
+    # any value of the date, far narrower than the gap between distinct
+    # delays.
+    width = F.greatest(F.lit(1e-6), F.max(F.abs(F.col("_t"))).over(whole_date) * F.lit(2.0 ** -40))
+    events = events.select(
+        *DATE_PARTS, "_t", "_ord", "_d", "_dn", "_an", width.alias("_w"),
         F.sum("_an").over(running).alias("_c"), F.sum("_as").over(running).alias("_s"),
         F.sum("_an").over(whole_date).alias("_ntot"), F.sum("_as").over(whole_date).alias("_stot"))
     d, dn, c, s, n_all, s_all = (F.col(x) for x in ("_d", "_dn", "_c", "_s", "_ntot", "_stot"))
@@ -191,20 +190,36 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
              _contribution(ON_TIME, -dn * c, -dn * (d * c + s))]
     upto = [_contribution(ON_TIME, dn * c, dn * (d * c + s)),
             _contribution(LATE, dn * (n_all - c), dn * (d * (n_all - c) + (s_all - s)))]
-    parts = integral.filter(F.col("_ord") != 1).select(
+    parts = events.filter(F.col("_ord") != 1).select(
         *DATE_PARTS,
         F.inline(F.when(F.col("_ord") == 0, F.array(*below)).otherwise(F.array(*upto))))
 
-    other = events.filter(F.col("_whole") == 0)
-    values_a = other.filter(F.col("_ord") == 1).select(
-        *DATE_PARTS, F.col("_t").alias("_a"), F.col("_an").alias("_na"))
-    values_d = other.filter(F.col("_ord") == 0).select(*DATE_PARTS, "_d", "_dn")
-    direct = join_on_date(values_d, values_a, "inner")
+    # The early test a < -d equals d + a < 0 for any doubles (a rounded sum
+    # keeps its sign). The on-time test a <= 15 - d can differ from
+    # d + a <= 15 only when a lies within a few units in the last place of
+    # 15 - d. Such candidate pairs are found by an equi-join on narrow value
+    # buckets (each arrival value meets the departure thresholds in its own
+    # and the two neighbouring buckets, so only near-equal values pair up),
+    # and each disagreeing one is moved between on_time and late.
+    arrivals = events.filter(F.col("_ord") == 1).select(
+        *DATE_PARTS, F.col("_t").alias("_a"), F.col("_an").alias("_na"),
+        F.floor(F.col("_t") / F.col("_w")).alias("_b"))
+    thresholds = events.filter(F.col("_ord") == 2).select(
+        *DATE_PARTS, "_t", "_d", "_dn",
+        F.explode(F.array(*[F.floor(F.col("_t") / F.col("_w")) + i for i in (-1, 0, 1)]))
+        .alias("_b"))
+    near = join_on_date(thresholds, arrivals, "inner", extra_keys=["_b"])
     pair_total = F.col("_d") + F.col("_a")
-    weight = F.col("_dn") * F.col("_na")
-    parts = parts.unionByName(direct.select(
-        *DATE_PARTS, delay_bucket(pair_total).alias("delay_category"),
-        weight.cast("long").alias("_cnt"), (weight * pair_total).cast("double").alias("_sum")))
+    by_sum = pair_total <= F.lit(float(ON_TIME_LIMIT))
+    by_threshold = F.col("_a") <= F.col("_t")
+    moved = F.col("_dn") * F.col("_na")
+    # +1 moves the pairs from late to on_time, -1 from on_time to late.
+    step = F.when(by_sum & ~by_threshold, 1).otherwise(-1)
+    fixes = near.filter(by_sum != by_threshold).select(
+        *DATE_PARTS, F.inline(F.array(
+            _contribution(ON_TIME, step * moved, step * moved * pair_total),
+            _contribution(LATE, -step * moved, -step * moved * pair_total))))
+    parts = parts.unionByName(fixes)
     per_date = parts.groupBy(*DATE_PARTS, "delay_category").agg(
         F.sum("_cnt").alias("_cnt"), F.sum("_sum").alias("_sum"))
     weighted = _with_weight(per_date, weather)

@@ -97,3 +97,21 @@ def test_fractional_delays_fall_back_to_exact_pairs(spark):
     for k in fast:
         assert fast[k][0] == brute[k][0]
         assert abs(fast[k][1] - brute[k][1]) <= 1e-9 * max(1.0, abs(brute[k][1]))
+
+
+def test_rounded_sums_at_the_limit_follow_the_literal_sum(spark):
+    # Made-up delays whose floating sum lands on the other side of 15 than
+    # the comparison a <= 15 - d: 14.3 + 0.7 == 15.0 but 0.7 > 15 - 14.3,
+    # and -14.6 + 29.6 > 15 although 29.6 <= 15 + 14.6.
+    rows = [(1, 2013, 1, 1, 14.3, 0.7), (2, 2013, 1, 1, -14.6, 29.6),
+            (3, 2013, 1, 1, 6.37, 8.63), (4, 2013, 1, 2, 14.49, 0.51)]
+    clean = _clean(spark, rows)
+    weather = fx.weather(spark, [(2013, 1, 1)])
+    fast = {r.delay_category: (r.num_flights, r.sum_delay)
+            for r in pairing.pair_category_totals(clean, weather, by=()).collect()}
+    brute = {r.delay_category: (r.n, r.s) for r in
+             pairing.same_day_pairs(clean, weather).groupBy("delay_category")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_delay").alias("s")).collect()}
+    assert {k: v[0] for k, v in fast.items()} == {k: v[0] for k, v in brute.items()}
+    for k in brute:
+        assert abs(fast[k][1] - brute[k][1]) <= 1e-9 * max(1.0, abs(brute[k][1]))
