@@ -167,6 +167,10 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
         F.struct((F.lit(float(ON_TIME_LIMIT)) - d_col).alias("_t"), F.lit(2).alias("_ord"),
                  d_col.alias("_d")))))
     hist = emitted.groupBy(*DATE_PARTS, "_t", "_ord", "_d").agg(F.count(F.lit(1)).alias("_n"))
+    # The histogram holds a few rows per distinct value and date; it is
+    # checkpointed to the shared checkpoint folder so the branches below read
+    # it rather than scanning the flights again.
+    hist = hist.checkpoint()
     is_arrival = F.col("_ord") == 1
     zero = F.lit(0).cast("long")
     events = hist.select(
