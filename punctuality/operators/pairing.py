@@ -106,7 +106,9 @@ def same_day_pairs(clean: DataFrame, weather: DataFrame, cell_side: int = CELL_S
     and ``arr_key``, which tell apart pairs of equal values.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in clean.columns])
-    per_date = clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per date, read twice below (expected pairs, tiles): checkpointed
+    # so the clean rows are not scanned for each.
+    per_date = clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     weather_keys = weather_rows_per_date(weather)
     expected = (join_on_date(per_date, weather_keys, "left")
                 .agg(F.sum(F.col("_n") * F.col("_n") *

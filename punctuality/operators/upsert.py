@@ -58,15 +58,17 @@ class CurrentFlights:
             return None
         return self.spark.read.parquet(self.base_log).agg(F.max("through")).collect()[0][0]
 
-    def apply(self, feed: DataFrame, batches_per_job: int = 31,
+    def apply(self, feed: DataFrame, batches_per_job: int | None = None,
               stop_after: int | None = None, compact_every: int | None = None) -> DataFrame:
         """Apply every batch of ``feed`` later than the last committed one.
 
-        Batches are the UTC dates of loaded_at, in ascending order; up to
-        ``batches_per_job`` consecutive batches share one write and one commit
-        row each. ``stop_after`` stops after that many batches, as a stop
-        would. With ``compact_every``, a new base is written once that many
-        committed batches lie past the newest base."""
+        Batches are the UTC dates of loaded_at, in ascending order. Pending
+        batches are written by one job (one scan of the feed), partitioned by
+        batch date, then committed in date order; ``batches_per_job`` caps
+        how many batches one job writes (each job scans the feed again).
+        ``stop_after`` stops after that many batches, as a stop would. With
+        ``compact_every``, a new base is written once that many committed
+        batches lie past the newest base."""
         done = self.committed()
         last = done[-1] if done else None
         batched = feed.select(*FLIGHT_COLUMNS).withColumn(BATCH, load_date(F.col("loaded_at")))
@@ -75,8 +77,9 @@ class CurrentFlights:
         pending = sorted(r[BATCH] for r in batched.select(BATCH).distinct().collect())
         if stop_after is not None:
             pending = pending[:stop_after]
-        for start in range(0, len(pending), batches_per_job):
-            group = pending[start:start + batches_per_job]
+        step = batches_per_job or max(1, len(pending))
+        for start in range(0, len(pending), step):
+            group = pending[start:start + step]
             rows = batched.filter(F.col(BATCH).isin(group))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH).parquet(self.deltas))

@@ -10,7 +10,8 @@ from punctuality.plans.runs import run_dir
 
 
 def incremental_flight_upsert(spark: SparkSession, tables_dir: str, path: str | None = None,
-                              batches_per_job: int = 31, compact_every: int = 90) -> DataFrame:
+                              batches_per_job: int | None = None,
+                              compact_every: int = 90) -> DataFrame:
     """Apply the feed, day by day of delivery, to the current-flights table
     and return the table; resumes after the last committed batch and folds
     the deltas into a new base every ``compact_every`` batches."""
