@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions import EARLY, LATE, ON_TIME, ON_TIME_LIMIT, delay_bucket
 from punctuality.schemas import DATE_PARTS, MERGED_COLUMNS, WEATHER_READINGS
+from punctuality.session import cut_lineage
 
 # Default side of one grid cell: at most this many departures meet at most
 # this many arrivals in one task (about 4M pair rows per cell).
@@ -108,7 +109,7 @@ def same_day_pairs(clean: DataFrame, weather: DataFrame, cell_side: int = CELL_S
     row_hash = F.xxhash64(*[F.col(c) for c in clean.columns])
     # One row per date, read twice below (expected pairs, tiles): checkpointed
     # so the clean rows are not scanned for each.
-    per_date = clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    per_date = cut_lineage(clean.groupBy(*DATE_PARTS).agg(F.count(F.lit(1)).alias("_n")))
     weather_keys = weather_rows_per_date(weather)
     expected = (join_on_date(per_date, weather_keys, "left")
                 .agg(F.sum(F.col("_n") * F.col("_n") *
@@ -172,7 +173,7 @@ def pair_category_totals(clean: DataFrame, weather: DataFrame,
     # The histogram holds a few rows per distinct value and date; it is
     # checkpointed to the shared checkpoint folder so the branches below read
     # it rather than scanning the flights again.
-    hist = hist.checkpoint()
+    hist = cut_lineage(hist)
     is_arrival = F.col("_ord") == 1
     zero = F.lit(0).cast("long")
     events = hist.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job wants at any scale: adaptive execution re-plans joins and
 # partition counts at run time from measured sizes, splits skewed join
@@ -72,3 +72,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder when it names
+    one; otherwise ``df`` unchanged (later reads then recompute it). Used on
+    small intermediates that several branches of a plan read."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df
