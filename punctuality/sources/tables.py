@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from punctuality import schemas
 
-# Text a CSV feed uses for a missing value; each becomes NULL before casting.
+# Text a CSV feed uses for a missing number; each becomes NULL before casting.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "-NaN",
                   "-nan", "#N/A", "n/a", "<NA>"]
 
@@ -37,7 +37,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 
     ``required`` columns must exist in the file (all of ``schema`` by default);
     optional absent columns come back as typed NULLs. CSV values are read as
-    text, missing-value tokens become NULL, then each column is cast.
+    text; in numeric columns missing-value tokens (NA, NaN, NULL, ...) become
+    NULL, in text columns only empty fields do; then each column is cast.
     """
     fmt = _format_of(path, fmt)
     required = list(schema.fieldNames() if required is None else required)
@@ -62,7 +63,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                 # Integers may be written as 12.0 by tools that saw a NaN.
                 col = nulled.try_cast("double").cast(field.dataType)
             elif isinstance(field.dataType, T.StringType):
-                col = F.when(col.isin(MISSING_TOKENS), F.lit(None)).otherwise(col)
+                # Only an empty field is missing text: tokens such as NA are
+                # real codes here (an airline's two-letter code, for one).
+                col = F.when(col == "", F.lit(None)).otherwise(col)
             else:
                 col = nulled.try_cast(field.dataType)
         else:

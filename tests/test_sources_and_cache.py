@@ -23,13 +23,14 @@ def test_csv_binds_by_name_and_nulls_missing_tokens(spark, tmp_path):
     # Made-up feed files: same rows, columns reordered, plus an extra column.
     a, b = str(tmp_path / "a.csv"), str(tmp_path / "b.csv")
     cols = schemas.WORKING_COLUMNS
-    row = ["2013", "1", "1", "517", "2", "830", "NA", "UA", "EWR", "IAH"]
+    row = ["2013", "1", "1", "517", "2", "830", "NA", "NA", "EWR", "IAH"]
     _write_csv(a, cols, [row])
     _write_csv(b, ["note"] + cols[::-1], [["x"] + row[::-1]])
     ra = read_flights(spark, a).collect()
     rb = read_flights(spark, b).collect()
     assert ra == rb
     assert ra[0].arr_delay is None and ra[0].dep_delay == 2.0 and ra[0].year == 2013
+    assert ra[0].carrier == "NA"
 
 
 def test_missing_working_column_is_an_error(spark, tmp_path):
