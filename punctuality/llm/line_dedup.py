@@ -143,4 +143,4 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
     return join_narrow(docs, removed, id_col, "left") \
         .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))) \
         .withColumn("removed_lines", F.coalesce(F.size("_removed"), F.lit(0))) \
-        .select(*docs.columns, "removed_lines")
+        .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

@@ -61,10 +61,10 @@ def _place(key: Column, blocks: int) -> tuple[Column, list[Column]]:
 
 
 def bloom_blocks(listed: DataFrame, key: str, blocks: int) -> DataFrame:
-    """The filter's blocks that have a bit set: ``(block, w0, ..., w7)``."""
+    """The filter's blocks that have a bit set: ``(_block, _w0, ..., _w7)``."""
     block, bits = _place(F.col(key), blocks)
-    return listed.select(block.alias("block"), *[b.alias(f"w{i}") for i, b in enumerate(bits)]) \
-        .groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)])
+    return listed.select(block.alias("_block"), *[b.alias(f"_w{i}") for i, b in enumerate(bits)]) \
+        .groupBy("_block").agg(*[F.bit_or(f"_w{i}").alias(f"_w{i}") for i in range(WORDS)])
 
 
 def judge_urls(pages: DataFrame, blocked: DataFrame, rules: dict[str, str], url_col: str = "url") -> DataFrame:
@@ -88,10 +88,10 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: dict[str, str], url_
     out = [*kept, "host", "path", "rule", "verdict"]
     block, bits = _place(F.col("_key"), blocks)
     probed = judged.where("rule is null").withColumn("_key", canonical_url(F.col(url_col))) \
-        .withColumn("block", block).join(table, "block", "left")
+        .withColumn("_block", block).join(table, "_block", "left")
     possible = F.lit(True)
     for i, bit in enumerate(bits):
-        possible = possible & (F.coalesce(F.col(f"w{i}"), F.lit(0)).bitwiseAND(bit) != 0)
+        possible = possible & (F.coalesce(F.col(f"_w{i}"), F.lit(0)).bitwiseAND(bit) != 0)
     probed = probed.withColumn("_possible", possible)
     exact = probed.where("_possible").join(listed.withColumn("_listed", F.lit(True)).hint("shuffle_hash"),
                                            "_key", "left")
