@@ -1,9 +1,9 @@
 """Groups of similar things found through shared keys.
 
 Things that share a key are candidates. They are not all paired: each is first
-compared with the smallest one that has the key, so the number of comparisons
-follows the number of things. Only what a key holds together but the compared
-links do not is then compared further.
+compared with a single one that has the key, so the number of comparisons
+follows the number of things. What a key holds together but the links found do
+not is then compared further.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from punctuality.llm.components import connected_components
 from punctuality.session import cut_lineage, work_dir
 
 MAX_BROADCAST_ROWS = 1_000_000
+SMALL_KEY = 8
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -43,30 +44,53 @@ def pairs_with_first(keys: DataFrame) -> DataFrame:
         .union(rest.select(F.col("node").alias("a"), "b").where("a != b")).distinct()
 
 
-def _pairs_between(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but belong to different groups."""
-    found = keys.join(groups.withColumnRenamed("component", "of"), "node", "left") \
-        .select("key", "node", F.coalesce("of", "node").alias("of"))
-    split = found.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")) \
-        .where("low != high").select("key")
-    found = cut_lineage(join_narrow(found, cut_lineage(split), "key"))
-    other = found.select("key", F.col("node").alias("b"), F.col("of").alias("other"))
-    return found.join(other, "key").where("of > other").select(F.col("node").alias("a"), "b").distinct()
+def _pairs_with_centre(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs of each node with the best connected node of its large keys.
+
+    Similar copies of one text differ from each other more than from the text
+    itself, which therefore shares the most keys and becomes the centre.
+    """
+    members = stored(join_narrow(keys, shared.where(F.col("n") > SMALL_KEY).select("key", "n"), "key"))
+    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centre = members.select("key", "node").join(weight, "node").groupBy("key") \
+        .agg(F.min(F.struct(-F.col("weight"), "node")).alias("centre")).select("key", F.col("centre.node").alias("b"))
+    return members.join(centre, "key").select(F.col("node").alias("a"), "b")
+
+
+def _pairs_between(keys: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a key but belong to different groups: all such
+    pairs of a small key, and every node with one other node of a large key."""
+    found = join_narrow(keys, shared.select("key", "n"), "key") \
+        .join(groups.withColumnRenamed("component", "of"), "node", "left") \
+        .select("key", "n", "node", F.coalesce("of", "node").alias("of"))
+    split = found.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high"),
+                                     F.min(F.struct(F.xxhash64("key", "node"), "node", "of")).alias("some")) \
+        .where("low != high").select("key", F.col("some.node").alias("b"), F.col("some.of").alias("other"))
+    split = cut_lineage(split)
+    found = cut_lineage(join_narrow(found, split.select("key"), "key"))
+    small = found.where(F.col("n") <= SMALL_KEY)
+    return small.join(small.select("key", F.col("node").alias("b"), F.col("of").alias("other")), "key") \
+        .union(found.where(F.col("n") > SMALL_KEY).join(split, "key")) \
+        .where("of != other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
 def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
     ``keys`` is a stored table of distinct ``(key, node)``; ``similar`` keeps
-    the pairs ``(a, b)`` that are links. The groups are those that comparing
-    all nodes with a common key would give.
+    the pairs ``(a, b)`` that are links. Nodes that share a key with at most
+    ``SMALL_KEY`` nodes are grouped as if all were compared. In a larger key
+    each node is compared with the centre and then, where it still stands
+    apart, with one more node per key, so the work stays in proportion.
     """
-    first = cut_lineage(pairs_with_first(keys))
+    shared = cut_lineage(keys.groupBy("key").agg(F.max("node").alias("a"), F.min("node").alias("b"),
+                                                 F.count("*").alias("n")).where("a != b"))
+    small = join_narrow(keys, shared.where((F.col("n") > 2) & (F.col("n") <= SMALL_KEY)).select("key", "b"), "key")
+    first = shared.where("n = 2").select("a", "b").union(small.select(F.col("node").alias("a"), "b")) \
+        .union(_pairs_with_centre(keys, shared)).where("a != b") \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    first = cut_lineage(first)
     links = cut_lineage(similar(first))
     groups = cut_lineage(connected_components(links))
-    between = _pairs_between(keys, groups).join(first, ["a", "b"], "left_anti") \
-        .join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = cut_lineage(similar(cut_lineage(between)))
-    if more.isEmpty():
-        return groups
-    return connected_components(links.unionByName(more))
+    more = cut_lineage(similar(cut_lineage(_pairs_between(keys, shared, groups).join(first, ["a", "b"], "left_anti"))))
+    return groups if more.isEmpty() else connected_components(links.unionByName(more))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 15
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +69,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     wherever they stand. All runs share one prefix sum."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(max(21, int(len(values)).bit_length()))
+    up, down = _powers(max(20, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=total[1:])
     runs = (total[stops] - total[starts]) * down[starts]
