@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from punctuality.llm.grouping import join_narrow, linked_groups, stored
 from punctuality.llm.words import BYTE_CODES, run_hashes, slices, utf8, word_spans
+from punctuality.session import cut_lineage
 
 BLOCKS, BLOCK_BITS = 4, 16
 MAX_BITS = 2
 MIN_WORDS = 5
+# Words of fewer bytes are in most lines and would make all SimHashes alike.
+MIN_BYTES = 4
 
 _FOLD = np.array([b if b >= 128 or b == 10 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _FOLD[65:91] += 32
@@ -46,11 +49,31 @@ def line_hashes(texts: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray
     text, number, first, last = text[kept], number[kept], first[kept], last[kept]
     if not len(text):
         return text, number, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    most = 2 * (sums[last] - sums[first]) > (last - first)[:, None]
-    return (text, number, run_hashes(words, first, last).view(np.int64),
-            np.packbits(most, axis=1).view(np.int64).ravel())
+    telling = stops - starts >= MIN_BYTES
+    return (text, number, run_hashes(words, first, last).view(np.int64), _simhashes(words, telling, first, last))
+
+
+def _simhashes(words: np.ndarray, telling: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Per run of words, the majority of each hash bit over its telling words;
+    a run without such words has its own hash.
+
+    The bits are summed in byte lanes of 64-bit numbers, which hold up to 255
+    words, so longer runs are added up from parts.
+    """
+    parts = -(-(last - first) // 255)
+    line = np.repeat(np.arange(len(first)), parts)
+    heads = np.cumsum(parts) - parts
+    low = first[line] + 255 * (np.arange(len(line)) - heads[line])
+    high = np.minimum(low + 255, last[line])
+    sums = np.empty((len(line), 8), np.uint64)
+    for bit in range(8):
+        lanes = np.where(telling, (words >> np.uint64(bit)) & np.uint64(0x0101010101010101), np.uint64(0))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lanes)])
+        sums[:, bit] = total[high] - total[low]
+    counts = np.add.reduceat(sums.view(np.uint8), heads, axis=0, dtype=np.int64)
+    number = np.diff(np.concatenate([[0], np.cumsum(telling)])[np.stack([first, last])], axis=0)[0]
+    found = np.packbits(2 * counts > number[:, None], axis=1).view(np.int64).ravel()
+    return np.where(number > 0, found, run_hashes(words, first, last).view(np.int64))
 
 
 def edit_similar(a: Sequence, b: Sequence, similarity: float) -> bool:
@@ -104,6 +127,10 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
     keys = distinct.select(F.explode(_block_keys("simhash")).alias("key"), F.col("line").alias("node"))
 
     def similar(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            hashes = distinct.select(F.col("line").alias(side), F.col("simhash").alias(f"{side}_bits"))
+            pairs = cut_lineage(join_narrow(hashes, pairs, side))
+        pairs = pairs.where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= MAX_BITS).select("a", "b")
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
         places = stored(distinct.join(wanted, "line").groupBy(F.col("first.doc").alias("doc"))
                         .agg(F.collect_list(F.struct("first.number", "line")).alias("places")))
