@@ -37,18 +37,6 @@ def clean_flights(flights: DataFrame, columns: list[str] | None = None) -> DataF
     return project_flights(clean_rows(flights), columns)
 
 
-def with_total_delay(df: DataFrame) -> DataFrame:
-    """Add total_delay = dep_delay + arr_delay and its delay_category."""
-    total = F.col("dep_delay") + F.col("arr_delay")
-    return df.withColumn("total_delay", total).withColumn(
-        "delay_category", delay_bucket(F.col("total_delay")))
-
-
-def normalize_codes(df: DataFrame, columns=("carrier", "origin", "dest")) -> DataFrame:
-    """Trim and upper-case airline and airport codes."""
-    return df.withColumns({c: normalize_code(F.col(c)) for c in columns if c in df.columns})
-
-
 # Feed rules, in report order. Each is a predicate that is true when a row
 # breaks the rule.
 def _rule_predicates() -> dict:
@@ -84,22 +72,9 @@ def with_broken_rules(flights: DataFrame) -> DataFrame:
     return flights.withColumn("broken_rules", F.array_compact(names))
 
 
-def validate_flights(flights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Check every row against the feed rules.
-
-    Returns ``(failures, quarantine, passed)``: five rows of rule and
-    failed_rows (one aggregation pass), the failing rows with the names of the
-    rules they break, and the other rows unchanged.
-    """
-    preds = _rule_predicates()
-    counts = flights.agg(*[
-        F.sum(F.coalesce(p, F.lit(False)).cast("long")).alias(n) for n, p in preds.items()])
-    stack = ", ".join(f"'{n}', coalesce({n}, 0L)" for n in preds)
-    failures = counts.selectExpr(f"stack({len(preds)}, {stack}) AS (rule, failed_rows)")
-    checked = with_broken_rules(flights)
-    quarantine = checked.filter(F.size("broken_rules") > 0)
-    passed = checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
-    return failures, quarantine, passed
+# What a validation run stores: the feed with the rules each row breaks.
+CHECKED = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.FLIGHTS)}, " \
+          "broken_rules array<string>, status string"
 
 
 def latest_version_key() -> list:
@@ -116,8 +91,8 @@ def latest_version_key() -> list:
 def dedupe_flights(flights: DataFrame) -> DataFrame:
     """One row per flight_id: its current version (see ``latest_version_key``).
 
-    Implemented as ``max(struct(key..., row...))`` per flight_id, a hash
-    aggregate that combines map-side, so a flight_id redelivered very many
+    Implemented as ``max(struct(key..., row...))`` per flight_id, an aggregate
+    that combines before the shuffle, so a flight_id redelivered very many
     times never gathers all its rows in one task.
     """
     cols = schemas.FLIGHT_COLUMNS

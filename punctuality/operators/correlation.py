@@ -23,7 +23,7 @@ def pearson(y: Column, x: Column) -> Column:
     sxy = F.regr_sxy(y, x)
     sxx, syy = F.regr_sxx(y, x), F.regr_syy(y, x)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((sxx > 0) & (syy > 0), r)
+    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(flights: DataFrame, variables: list[str] | None = None) -> DataFrame:
@@ -40,7 +40,8 @@ def correlation_matrix(flights: DataFrame, variables: list[str] | None = None) -
     aggs = []
     for i, a in enumerate(variables):
         for b in variables[i:]:
-            aggs.append(pearson(F.col(a), F.col(b)).alias(f"{a}__{b}"))
+            r = pearson(F.col(a), F.col(b))
+            aggs.append((F.when(r.isNotNull(), 1.0) if a == b else r).alias(f"{a}__{b}"))
     wide = values.agg(*aggs)
     rows = []
     for i, a in enumerate(variables):

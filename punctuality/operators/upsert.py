@@ -9,6 +9,10 @@ costs a write of that batch, not a rewrite of the table; ``compact`` folds
 the deltas into a new base, recorded in a base log with the last batch it
 covers, so later reads skip the older deltas by partition pruning.
 
+A date's feed can still grow after the date was applied. Each commit therefore
+records how many rows the batch had and its latest delivery; if the feed now
+holds others for the last committed date, that date is written again.
+
 Restart safety: a batch counts as applied only once its commit row is
 written. After a stop, pending batches are rewritten (their partitions are
 overwritten, never appended) and then committed, so no batch is applied
@@ -20,7 +24,7 @@ nothing.
 from __future__ import annotations
 
 import posixpath
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,7 @@ from punctuality.schemas import FLIGHT_COLUMNS, FLIGHTS
 from punctuality.session import path_exists
 
 BATCH = "batch_date"
+COMMIT = f"{BATCH} date, rows long, latest timestamp"
 
 
 class CurrentFlights:
@@ -52,6 +57,15 @@ class CurrentFlights:
         rows = self.spark.read.parquet(self.commits).select(BATCH).distinct().collect()
         return sorted(r[BATCH] for r in rows)
 
+    def last_commit(self) -> tuple[date, int | None, datetime | None] | None:
+        """The newest batch date with the rows and the latest delivery that its
+        last commit covers."""
+        if not path_exists(self.spark, self.commits):
+            return None
+        newest = F.struct(BATCH, "rows", "latest")
+        found = self.spark.read.schema(COMMIT).parquet(self.commits).agg(F.max(newest)).first()[0]
+        return tuple(found) if found else None
+
     def latest_base(self) -> date | None:
         """The last batch folded into the newest base, if any."""
         if not path_exists(self.spark, self.base_log):
@@ -60,7 +74,8 @@ class CurrentFlights:
 
     def apply(self, feed: DataFrame, batches_per_job: int | None = None,
               stop_after: int | None = None, compact_every: int | None = None) -> DataFrame:
-        """Apply every batch of ``feed`` later than the last committed one.
+        """Apply every batch of ``feed`` later than the last committed one, and
+        that one again if it has grown.
 
         Batches are the UTC dates of loaded_at, in ascending order. Pending
         batches are written by one job (one scan of the feed), partitioned by
@@ -69,21 +84,21 @@ class CurrentFlights:
         ``stop_after`` stops after that many batches, as a stop would. With
         ``compact_every``, a new base is written once that many committed
         batches lie past the newest base."""
-        done = self.committed()
-        last = done[-1] if done else None
+        last = self.last_commit()
         batched = feed.select(*FLIGHT_COLUMNS).withColumn(BATCH, load_date(F.col("loaded_at")))
         if last is not None:
-            batched = batched.filter(F.col(BATCH) > F.lit(last))
-        pending = sorted(r[BATCH] for r in batched.select(BATCH).distinct().collect())
+            batched = batched.filter(F.col(BATCH) >= F.lit(last[0]))
+        found = batched.groupBy(BATCH).agg(F.count("*").alias("rows"), F.max("loaded_at").alias("latest"))
+        pending = sorted(tuple(r) for r in found.collect() if r[BATCH] is not None and tuple(r) != last)
         if stop_after is not None:
             pending = pending[:stop_after]
         step = batches_per_job or max(1, len(pending))
         for start in range(0, len(pending), step):
             group = pending[start:start + step]
-            rows = batched.filter(F.col(BATCH).isin(group))
+            rows = batched.filter(F.col(BATCH).isin([day for day, *_ in group]))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH).parquet(self.deltas))
-            log = self.spark.createDataFrame([(d,) for d in group], f"{BATCH} date")
+            log = self.spark.createDataFrame(group, COMMIT)
             log.coalesce(1).write.mode("append").parquet(self.commits)
         if compact_every:
             base = self.latest_base()
@@ -111,13 +126,14 @@ class CurrentFlights:
         return dedupe_flights(rows)
 
     def compact(self) -> date | None:
-        """Write the current table as a new base covering every committed
-        batch, then record it; a stop before the record leaves the old base
-        in use. Returns the last batch the base covers."""
+        """Write the current table as a new base, then record it; a stop before
+        the record leaves the old base in use. The newest batch may still grow,
+        so the base closes only the batches before it. Returns the last batch
+        that it closes."""
         done = self.committed()
-        if not done:
+        if len(done) < 2:
             return None
-        through = done[-1]
+        through = done[-2]
         target = posixpath.join(self.bases, f"through={through.isoformat()}")
         self.current().write.mode("overwrite").parquet(target)
         (self.spark.createDataFrame([(through,)], "through date")

@@ -19,8 +19,8 @@ from punctuality.operators import pairing
 from punctuality.operators import reports as ops
 from punctuality.plans import inputs
 from punctuality.plans.runs import run_dir
-from punctuality.plans.staging import FACT_CATEGORY_COUNTS_SQL, FACT_TABLE, load_fact_flights
-from punctuality.sources import query_table, read_stage, write_stage
+from punctuality.plans.staging import fact_category_counts, fact_table, load_fact_flights
+from punctuality.sources import read_stage, write_stage
 
 
 def latest_delivery(spark: SparkSession, tables_dir: str) -> datetime:
@@ -67,10 +67,10 @@ def publish_delay_counts(spark: SparkSession, tables_dir: str, as_of: datetime |
     """Upsert the fact table's per-category counts into the cache, then
     stamp ``last_update`` with the run time. With ``load`` the fact table is
     (re)loaded first, as in the daily run."""
-    table = FACT_TABLE
+    table = fact_table(spark, tables_dir)
     if load:
         load_fact_flights(spark, tables_dir, table=table)
-    counts = query_table(spark, FACT_CATEGORY_COUNTS_SQL.format(table=table))
+    counts = fact_category_counts(spark, table)
     fields = kv.category_fields(counts, {"count": "count"})
     cache = kv.upsert_cache(inputs.metric_cache(spark, tables_dir), fields)
     cache = kv.upsert_cache(cache, kv.refresh_marker(spark, as_of or datetime.now(timezone.utc)))

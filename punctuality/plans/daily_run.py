@@ -29,11 +29,11 @@ from punctuality.operators.sampling import draw_sample, exact_flag
 from punctuality.plans import inputs
 from punctuality.plans.modeling import TEST_FRACTION
 from punctuality.plans.runs import run_dir
-from punctuality.plans.staging import (FACT_CATEGORY_COUNTS_SQL, FACT_MONTHLY_SQL,
-                                       FACT_TABLE, FRACTION, SEED, sampled_flights)
+from punctuality.plans.staging import (FRACTION, SEED, fact_category_counts, fact_table,
+                                       monthly_fact_report, sampled_flights)
 from punctuality.schemas import MERGED_COLUMNS, MODEL_FEATURES
 from punctuality.session import delete_path
-from punctuality.sources import export_csv, load_table, query_table, read_stage, write_stage
+from punctuality.sources import export_csv, load_table, read_stage, write_stage
 
 log = logging.getLogger("punctuality")
 
@@ -64,13 +64,13 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     merged_n = merged.count()
     log.info("merged rows: %d", merged_n)
 
-    table = FACT_TABLE
+    table = fact_table(spark, tables_dir)
     fact, _, loaded_n = draw_sample(merged, fraction, seed, "fact")
     load_table(fact.select(*MERGED_COLUMNS), table,
                location=posixpath.join(root, "warehouse", "fact_flights"))
     log.info("loaded %d rows into %s", loaded_n, table)
 
-    report = query_table(spark, FACT_MONTHLY_SQL.format(table=table))
+    report = monthly_fact_report(spark, table)
     report_path = posixpath.join(root, "reports", "monthly_stats")
     write_stage(report, report_path)
     report = read_stage(spark, report_path)
@@ -88,7 +88,7 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     write_stage(ml.classification_report(scored),
                 posixpath.join(root, "reports", "classification_report"))
 
-    counts = query_table(spark, FACT_CATEGORY_COUNTS_SQL.format(table=table))
+    counts = fact_category_counts(spark, table)
     fields = stage(kv.category_fields(counts, {"count": "count"}), "cache_counts")
     published_n = fields.count()
     cache = kv.upsert_cache(inputs.metric_cache(spark, tables_dir), fields)

@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.operators.cleaning import clean_flights, clean_rows
+from punctuality.schemas import WORKING_COLUMNS
 from punctuality.sources import read_flights, read_metric_cache, read_weather, table_path
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_flights(spark, table_path(tables_dir, "flights"))
+    return read_flights(spark, table_path(spark, tables_dir, "flights"))
+
+
+def keyed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed for jobs that tell deliveries of a flight apart: it must have
+    ``flight_id`` and ``loaded_at``."""
+    return read_flights(spark, table_path(spark, tables_dir, "flights"),
+                        required=[*WORKING_COLUMNS, "flight_id", "loaded_at"])
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_weather(spark, table_path(tables_dir, "weather"))
+    return read_weather(spark, table_path(spark, tables_dir, "weather"))
 
 
 def metric_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_metric_cache(spark, table_path(tables_dir, "metric_cache"))
+    return read_metric_cache(spark, table_path(spark, tables_dir, "metric_cache"))
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:

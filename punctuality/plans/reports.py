@@ -148,11 +148,11 @@ def flight_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.duplicate_flight_report(inputs.flights(spark, tables_dir))
+    return profiling.duplicate_flight_report(inputs.keyed_flights(spark, tables_dir))
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.late_row_report(inputs.flights(spark, tables_dir))
+    return profiling.late_row_report(inputs.keyed_flights(spark, tables_dir))
 
 
 def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current version of each flight_id."""
-    return cleaning.dedupe_flights(inputs.flights(spark, tables_dir))
+    return cleaning.dedupe_flights(inputs.keyed_flights(spark, tables_dir))
 
 
 def validate_flights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -174,8 +174,9 @@ def validate_flights(spark: SparkSession, tables_dir: str, path: str | None = No
     path = path or run_dir(spark, tables_dir, "validated")
     checked = cleaning.with_broken_rules(inputs.flights(spark, tables_dir))
     status = F.when(F.size("broken_rules") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
-    write_stage(checked.withColumn("status", status), path, partition_by=["status"])
-    stored = spark.read.parquet(path)
+    checked = checked.withColumn("status", status)
+    write_stage(checked, path, partition_by=["status"])
+    stored = spark.read.schema(checked.schema).parquet(path)
     broken = (stored.filter(F.col("status") == "quarantine")
               .select(F.explode("broken_rules").alias("rule"))
               .groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows")))
@@ -188,7 +189,7 @@ def validate_flights(spark: SparkSession, tables_dir: str, path: str | None = No
 def passed_flights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The rows a validation run passed on, unchanged."""
     path = path or run_dir(spark, tables_dir, "validated")
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(cleaning.CHECKED).parquet(path)
     return stored.filter(F.col("status") == "passed").drop("status", "broken_rules")
 
 

@@ -7,6 +7,8 @@ read back, so what a job returns is what later jobs and outside readers see.
 from __future__ import annotations
 
 import logging
+import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,26 +19,22 @@ from punctuality.operators.sampling import draw_sample, sample_size
 from punctuality.plans import inputs
 from punctuality.plans.runs import run_dir
 from punctuality.schemas import MERGED_COLUMNS
-from punctuality.sources import load_table, query_table, read_stage, write_stage
+from punctuality.sources import load_table, query_table, read_flights, read_stage, read_weather, write_stage
 
 log = logging.getLogger("punctuality")
 
 FRACTION = 0.1
 SEED = 42
-# The warehouse table each load replaces.
-FACT_TABLE = "fact_flights"
-
-# The month-by-category report run against the warehouse after each load.
-FACT_MONTHLY_SQL = """
-SELECT month, delay_category, COUNT(*) AS num_flights, AVG(total_delay) AS avg_delay
-FROM {table}
-GROUP BY month, delay_category
-ORDER BY month
-"""
-# The per-category counts the cache publishes.
-FACT_CATEGORY_COUNTS_SQL = """
-SELECT delay_category, COUNT(*) AS count FROM {table} GROUP BY delay_category
-"""
+
+
+def fact_table(spark: SparkSession, tables_dir: str) -> str:
+    """Name of the warehouse table that belongs to a folder of tables."""
+    return re.sub(r"\W", "_", f"fact_flights_{posixpath.basename(run_dir(spark, tables_dir))}")
+
+
+def fact_category_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows per delay category of a fact table, as the cache publishes them."""
+    return spark.table(table).groupBy("delay_category").agg(F.count("*").alias("count"))
 
 
 def sampled_flights(spark: SparkSession, tables_dir: str, fraction: float = FRACTION,
@@ -68,6 +66,18 @@ def ingest_weather(spark: SparkSession, tables_dir: str, path: str | None = None
     return read_stage(spark, path)
 
 
+def import_csv_inputs(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Write ``flights.csv`` and ``weather.csv`` of a folder as typed tables.
+
+    ``out_dir`` can then be passed to every other job. Returns the imported
+    flights. CSV fields may hold line breaks, so one task reads one file: at
+    scale, deliver the feed as a folder of many files.
+    """
+    for name, read in (("weather", read_weather), ("flights", read_flights)):
+        write_stage(read(spark, posixpath.join(csv_dir, f"{name}.csv")), posixpath.join(out_dir, f"{name}.parquet"))
+    return read_flights(spark, posixpath.join(out_dir, "flights.parquet"))
+
+
 def departure_status(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     path = path or run_dir(spark, tables_dir, "stages", "departures")
     write_stage(pairing.departure_status(inputs.clean(spark, tables_dir)), path)
@@ -113,7 +123,7 @@ def load_fact_flights(spark: SparkSession, tables_dir: str, fraction: float = FR
                       seed: int = SEED, table: str | None = None) -> DataFrame:
     """Load an exact seeded sample of the sampled pairs into the warehouse
     table, replacing it, schema included; returns the table."""
-    table = table or FACT_TABLE
+    table = table or fact_table(spark, tables_dir)
     merged = merged_sample_stage(spark, tables_dir, fraction, seed)
     fact, m, k = draw_sample(merged, fraction, seed, "fact")
     load_table(fact.select(*MERGED_COLUMNS), table,
@@ -135,15 +145,28 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, fraction: float = FRA
         "stage string, rows bigint")
 
 
+def loaded_fact_table(spark: SparkSession, tables_dir: str) -> str:
+    """The folder's fact table; loaded first if it is absent."""
+    table = fact_table(spark, tables_dir)
+    if not spark.catalog.tableExists(table):
+        load_fact_flights(spark, tables_dir, table=table)
+    return table
+
+
 def fact_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pipeline's own report: month by category over the loaded fact
-    table (a sample of pairs of a sample)."""
-    load_fact_flights(spark, tables_dir, table=FACT_TABLE)
-    return query_table(spark, FACT_MONTHLY_SQL.format(table=FACT_TABLE))
+    """Rows and mean total delay per month and category of the loaded fact
+    table (a sample of pairs of a sample), in order of month and category."""
+    return monthly_fact_report(spark, loaded_fact_table(spark, tables_dir))
+
+
+def monthly_fact_report(spark: SparkSession, table: str) -> DataFrame:
+    return (spark.table(table).groupBy("month", "delay_category")
+            .agg(F.count("*").alias("num_flights"), F.avg("total_delay").alias("avg_delay"))
+            .orderBy(F.asc_nulls_last("month"), "delay_category"))
 
 
 def fact_table_query(spark: SparkSession, tables_dir: str, sql: str | None = None) -> DataFrame:
-    """Run caller SQL against the fact table; ``{table}`` in the text names
-    it. The default is the per-category count the cache publishes."""
-    load_fact_flights(spark, tables_dir, table=FACT_TABLE)
-    return query_table(spark, (sql or FACT_CATEGORY_COUNTS_SQL).format(table=FACT_TABLE))
+    """Run caller SQL against the fact table; ``{table}`` in the text names it
+    and any other braces stay as they are. The default counts the categories."""
+    table = loaded_fact_table(spark, tables_dir)
+    return query_table(spark, sql.replace("{table}", table)) if sql else fact_category_counts(spark, table)

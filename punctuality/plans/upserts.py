@@ -16,5 +16,5 @@ def incremental_flight_upsert(spark: SparkSession, tables_dir: str, path: str |
     and return the table; resumes after the last committed batch and folds
     the deltas into a new base every ``compact_every`` batches."""
     table = CurrentFlights(spark, path or run_dir(spark, tables_dir, "current_flights"))
-    return table.apply(inputs.flights(spark, tables_dir), batches_per_job=batches_per_job,
+    return table.apply(inputs.keyed_flights(spark, tables_dir), batches_per_job=batches_per_job,
                        compact_every=compact_every)

@@ -9,20 +9,25 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctuality import schemas
+from punctuality.session import path_exists
 
-# Text a CSV feed uses for a missing number; each becomes NULL before casting.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "-NaN",
-                  "-nan", "#N/A", "n/a", "<NA>"]
+# Texts that stand for a missing value in a CSV file, in any column.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                  "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Path of the Parquet table ``name`` inside a folder of tables."""
-    return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of the table ``name`` inside a folder of tables: Parquet, or the
+    CSV file if only that exists."""
+    path = posixpath.join(tables_dir.rstrip("/"), name)
+    if not path_exists(spark, f"{path}.parquet") and path_exists(spark, f"{path}.csv"):
+        return f"{path}.csv"
+    return f"{path}.parquet"
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -31,19 +36,34 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "csv" if path.lower().rstrip("/").endswith(".csv") else "parquet"
 
 
+def _csv_value(text: Column, field: T.StructField) -> Column:
+    """A CSV field as the column's type. Whole numbers may be written as 12.0,
+    as tools do that saw a missing value; they are read without rounding."""
+    text = F.when(~text.isin(MISSING_TOKENS), text)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    plain = F.trim(text)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        plain = F.regexp_replace(plain, r"\.0*$", "")
+    value = plain.try_cast(field.dataType)
+    error = F.concat(F.lit(f"column {field.name}: not a {field.dataType.simpleString()}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(error)).otherwise(value)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                required: list[str] | None = None, fmt: str | None = None) -> DataFrame:
     """Read ``path`` and return exactly the columns of ``schema``, in order.
 
     ``required`` columns must exist in the file (all of ``schema`` by default);
-    optional absent columns come back as typed NULLs. CSV values are read as
-    text; in numeric columns missing-value tokens (NA, NaN, NULL, ...) become
-    NULL, in text columns only empty fields do; then each column is cast.
+    optional absent columns come back as typed NULLs. In CSV files, fields may
+    be quoted and hold line breaks, missing-value texts (``MISSING_TOKENS``)
+    become NULL, and a value that cannot be read as its column's type stops the
+    job with an error that names the column.
     """
     fmt = _format_of(path, fmt)
     required = list(schema.fieldNames() if required is None else required)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     present = set(raw.columns)
@@ -57,17 +77,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
             continue
         col = F.col(field.name)
         if fmt == "csv":
-            text = F.trim(col)
-            nulled = F.when(text.isin(MISSING_TOKENS), F.lit(None)).otherwise(text)
-            if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-                # Integers may be written as 12.0 by tools that saw a NaN.
-                col = nulled.try_cast("double").cast(field.dataType)
-            elif isinstance(field.dataType, T.StringType):
-                # Only an empty field is missing text: tokens such as NA are
-                # real codes here (an airline's two-letter code, for one).
-                col = F.when(col == "", F.lit(None)).otherwise(col)
-            else:
-                col = nulled.try_cast(field.dataType)
+            col = _csv_value(col, field)
         else:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))

@@ -29,12 +29,14 @@ INGEST_COLUMNS = ["flight_id", "year", "month", "day", "dep_time", "dep_delay",
 ACCEPT_DAYS = 3
 
 
-def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+def read_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
               recursive: bool = False) -> DataFrame:
     """Stream feed files (Parquet, the feed's schema) as they land, oldest
-    first; with ``recursive`` files in sub-folders count too."""
-    reader = (spark.readStream.schema(FLIGHTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    first; with ``recursive`` files in sub-folders count too. A micro-batch
+    takes all files that wait unless ``max_files_per_trigger`` says less."""
+    reader = spark.readStream.schema(FLIGHTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(landing_dir)
@@ -165,6 +167,8 @@ def start_publish_category_counts(stream: DataFrame, start_cache: DataFrame, cac
         # reads the folder it is about to replace.
         previous = latest_version(spark, cache_dir, before=batch_id)
         base = start_cache if previous is None else previous.select("key", "field", "value")
+        # At most one row per category, read several times below.
+        counts = spark.createDataFrame(counts.collect(), counts.schema)
         fields = kv.category_fields(counts, {"count": "flights"})
         cache = kv.upsert_cache(base, fields)
         cache = kv.upsert_cache(cache, kv.refresh_marker(spark, datetime.now(timezone.utc)))

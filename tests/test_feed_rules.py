@@ -6,29 +6,49 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from punctuality.operators.cleaning import dedupe_flights, validate_flights
+from punctuality.operators.cleaning import dedupe_flights, with_broken_rules
 from punctuality.operators.upsert import CurrentFlights
+from punctuality.plans import reports
 from tests import fixtures as fx
 
 NAN = float("nan")
 
 
-def test_validation_counts_each_rule(spark):
+def test_validation_counts_each_rule(spark, tmp_path):
     rows = [
         (1, 2023, 2, 30, 5.0, 5.0),      # bad_date
         (2, 2023, 1, None, NAN, 5.0),    # bad_date, missing_delay
         (3, 2023, 1, 5, 9999.0, 1.0),    # delay_range
         (4, 2023, 1, 5, -5.0, 3.0),      # passes
     ]
-    df = fx.flights(spark, rows)
-    failures, quarantine, passed = validate_flights(df)
-    got = {r.rule: r.failed_rows for r in failures.collect()}
+    fx.flights(spark, rows).write.parquet(str(tmp_path / "flights.parquet"))
+    out = str(tmp_path / "validated")
+    got = {r.rule: r.failed_rows for r in reports.validate_flights(spark, str(tmp_path), out).collect()}
     assert got == {"missing_delay": 1, "bad_date": 2, "bad_clock": 0, "delay_range": 1, "bad_code": 0}
-    assert [r.flight_id for r in passed.collect()] == [4]
-    rules = {r.flight_id: set(r.broken_rules) for r in quarantine.collect()}
+    assert [r.flight_id for r in reports.passed_flights(spark, str(tmp_path), out).collect()] == [4]
+    rules = {r.flight_id: set(r.broken_rules) for r in with_broken_rules(fx.flights(spark, rows)).collect()}
     assert rules[2] == {"bad_date", "missing_delay"}
 
 
+def test_validation_of_an_empty_feed(spark, tmp_path):
+    fx.flights(spark, []).write.parquet(str(tmp_path / "flights.parquet"))
+    found = reports.validate_flights(spark, str(tmp_path), str(tmp_path / "validated")).collect()
+    assert len(found) == 5 and {r.failed_rows for r in found} == {0}
+
+
+def test_upsert_takes_later_rows_of_a_committed_date(spark, tmp_path):
+    rows = [(fid, 2023, 1, 1, 1.0, float(hour), fx.delivered(day, hour)) for day in range(3)
+            for hour in range(1, 20, 3) for fid in (hour, hour + 1)]
+    feed = fx.flights(spark, rows)
+    midday = feed.where(F.col("loaded_at") < F.lit(fx.delivered(2, 9)))
+    for part, compact in ((midday, 2), (feed, None), (feed, None)):
+        table = CurrentFlights(spark, str(tmp_path / "t"))
+        before = table.last_commit()
+        found = table.apply(part, compact_every=compact)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, dedupe_flights(part).collect()))
+    assert table.last_commit() == before
+
+
 def test_latest_delivery_wins_with_tie_breaks(spark):
     t1, t2 = datetime(2023, 1, 2, 4), datetime(2023, 1, 20, 4)
     rows = [
@@ -63,7 +83,6 @@ def test_upsert_resumes_and_replays_safely(spark, tmp_path):
 
 
 def test_validation_rerun_replaces_old_quarantine(spark, tmp_path):
-    from punctuality.plans import reports
     out = str(tmp_path / "validated")
     dirty, clean = tmp_path / "dirty", tmp_path / "clean"
     for folder, rows in ((dirty, [(1, 2023, 2, 30, 5.0, 5.0), (2, 2023, 1, 5, 1.0, 1.0)]),

@@ -9,7 +9,10 @@ import pytest
 from punctuality import schemas
 from punctuality.operators import metrics_kv as kv
 from punctuality.operators import reports
+from punctuality.plans import reports as jobs
+from punctuality.plans import staging
 from punctuality.sources import load_table, read_flights
+from tests import fixtures as fx
 
 
 def _write_csv(path, header, rows):
@@ -30,7 +33,52 @@ def test_csv_binds_by_name_and_nulls_missing_tokens(spark, tmp_path):
     rb = read_flights(spark, b).collect()
     assert ra == rb
     assert ra[0].arr_delay is None and ra[0].dep_delay == 2.0 and ra[0].year == 2013
-    assert ra[0].carrier == "NA"
+    assert ra[0].carrier is None
+
+
+def test_csv_numbers_are_exact_and_unreadable_ones_stop_the_job(spark, tmp_path):
+    good, bad = str(tmp_path / "good.csv"), str(tmp_path / "bad.csv")
+    cols = ["flight_id", *schemas.WORKING_COLUMNS]
+    row = ["9007199254740993", "2013.0", "1", "1", "517", "2.5", "830", "11", "UA", "EWR", "IAH"]
+    _write_csv(good, cols, [row])
+    found = read_flights(spark, good).first()
+    assert (found.flight_id, found.year, found.dep_delay) == (9007199254740993, 2013, 2.5)
+    _write_csv(bad, cols, [[*row[:5], "two", *row[6:]]])
+    with pytest.raises(Exception, match="column dep_delay"):
+        read_flights(spark, bad).collect()
+
+
+def test_jobs_read_csv_folders(spark, tmp_path):
+    rows, dates = fx.flights(spark, fx.WORKED_FLIGHTS), fx.weather(spark, fx.WORKED_WEATHER)
+    for folder, kind in (("a", "parquet"), ("b", "csv")):
+        for name, table in (("flights", rows), ("weather", dates)):
+            table.write.format(kind).option("header", True).save(str(tmp_path / folder / f"{name}.{kind}"))
+    plain, text = (sorted(map(tuple, jobs.monthly_delay_stats(spark, str(tmp_path / f)).collect())) for f in "ab")
+    assert plain == text and plain
+    imported = staging.import_csv_inputs(spark, str(tmp_path / "b"), str(tmp_path / "c"))
+    assert imported.count() == rows.count()
+    assert sorted(map(tuple, jobs.monthly_delay_stats(spark, str(tmp_path / "c")).collect())) == plain
+
+
+def test_jobs_over_versions_need_their_key_columns(spark, tmp_path):
+    fx.flights(spark, fx.WORKED_FLIGHTS).drop("flight_id").write.parquet(str(tmp_path / "flights.parquet"))
+    with pytest.raises(ValueError, match="flight_id"):
+        jobs.dedupe_flights(spark, str(tmp_path))
+
+
+def test_fact_table_belongs_to_its_folder_and_takes_any_sql(spark, tmp_path):
+    dates = [(2013, 1, d) for d in range(1, 4)]
+    for folder, size in (("a", 60), ("b", 90)):
+        rows = [(i, 2013, 1, 1 + i % 3, float(i % 40 - 9), float(i % 23)) for i in range(size)]
+        fx.flights(spark, rows).write.parquet(str(tmp_path / folder / "flights.parquet"))
+        fx.weather(spark, dates).write.parquet(str(tmp_path / folder / "weather.parquet"))
+    sql = "SELECT '{}' AS braces, count(*) AS n, sum(total_delay) AS total FROM {table}"
+    one, two = (staging.fact_table_query(spark, str(tmp_path / f), sql).first() for f in "ab")
+    assert one.braces == "{}" and one.n > 0 and (one.n, one.total) != (two.n, two.total)
+    assert staging.fact_table_query(spark, str(tmp_path / "a"), sql).first() == one
+    monthly = staging.fact_monthly_stats(spark, str(tmp_path / "a")).collect()
+    assert sum(r.num_flights for r in monthly) == one.n
+    assert abs(sum(r.num_flights * r.avg_delay for r in monthly) - one.total) < 1e-6
 
 
 def test_missing_working_column_is_an_error(spark, tmp_path):
