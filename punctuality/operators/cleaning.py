@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality import schemas
-from punctuality.functions import (calendar_date, delay_bucket, is_present,
+from punctuality.functions import (calendar_date, is_present,
                                    normalize_code, valid_clock)
 
 CLEAN_COLUMNS = ["flight_id"] + schemas.WORKING_COLUMNS
