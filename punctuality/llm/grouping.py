@@ -30,7 +30,7 @@ def stored(df: DataFrame) -> DataFrame:
 def join_narrow(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join with a stored table of a few numbers per row, which is broadcast
     when it has at most ``MAX_BROADCAST_ROWS`` rows."""
-    small = narrow.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    small = narrow.count() <= MAX_BROADCAST_ROWS
     return rows.join(F.broadcast(narrow) if small else narrow, on, how)
 
 
@@ -93,4 +93,6 @@ def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame]) ->
     links = cut_lineage(similar(first))
     groups = cut_lineage(connected_components(links))
     more = cut_lineage(similar(cut_lineage(_pairs_between(keys, shared, groups).join(first, ["a", "b"], "left_anti"))))
-    return groups if more.isEmpty() else connected_components(links.unionByName(more))
+    if more.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
