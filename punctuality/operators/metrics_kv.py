@@ -34,13 +34,10 @@ def category_fields(stats: DataFrame, fields: dict[str, str]) -> DataFrame:
         dtype = dict(stats.dtypes)[column]
         text = (col.cast("long").cast("string") if dtype in ("bigint", "int")
                 else F.format_string("%.6f", col))
-        rows.append(stats.select(
+        rows.append(F.struct(
             F.concat(F.lit(KEY_PREFIX), F.col("delay_category")).alias("key"),
             F.lit(field).alias("field"), text.alias("value")))
-    out = rows[0]
-    for more in rows[1:]:
-        out = out.unionByName(more)
-    return out
+    return stats.select(F.inline(F.array(*rows)))
 
 
 def refresh_marker(spark: SparkSession, as_of: datetime) -> DataFrame:
@@ -79,7 +76,6 @@ def publish(kv: DataFrame, client_factory: Callable[[], KeyValueClient]) -> None
             client.hset(row["key"], mapping={row["field"]: row["value"]})
 
     kv.filter(F.col("field").isNotNull()).foreachPartition(send)
-    plain = kv.filter(F.col("field").isNull()).select("key", "value").collect()
     client = client_factory()
-    for row in plain:
+    for row in kv.filter(F.col("field").isNull()).select("key", "value").toLocalIterator():
         client.set(row["key"], row["value"])

@@ -3,12 +3,13 @@
 The cache is kept as a (key, field, value) table. A publish upserts the
 category fields, leaves every other row as it was and then stamps
 ``last_update``; the new cache is written as a table under the run folder
-and returned. ``operators.metrics_kv.publish`` sends the same rows to a live
-store through a client the caller supplies.
+and returned. With a ``client_factory`` the updated rows also go to a live
+store, ``last_update`` last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ from punctuality.operators import reports as ops
 from punctuality.plans import inputs
 from punctuality.plans.runs import run_dir
 from punctuality.plans.staging import fact_category_counts, fact_table, load_fact_flights
+from punctuality.session import cut_lineage
 from punctuality.sources import read_stage, write_stage
 
+ClientFactory = Callable[[], kv.KeyValueClient]
+
 
 def latest_delivery(spark: SparkSession, tables_dir: str) -> datetime:
     """The feed's latest loaded_at: the moment its figures are as of."""
@@ -35,6 +39,15 @@ def _pair_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.category_stats(totals)
 
 
+def updated_cache(spark: SparkSession, tables_dir: str, fields: DataFrame, as_of: datetime,
+                  client_factory: ClientFactory | None = None) -> DataFrame:
+    """The folder's cache with ``fields`` and ``last_update`` upserted."""
+    updates = cut_lineage(fields.unionByName(kv.refresh_marker(spark, as_of)))
+    if client_factory:
+        kv.publish(updates, client_factory)
+    return kv.upsert_cache(inputs.metric_cache(spark, tables_dir), updates)
+
+
 def _write_cache(spark: SparkSession, cache: DataFrame, tables_dir: str, name: str) -> DataFrame:
     path = run_dir(spark, tables_dir, "cache", name)
     write_stage(cache, path)
@@ -51,19 +64,19 @@ def delay_metrics_kv(spark: SparkSession, tables_dir: str, as_of: datetime | Non
 
 
 def publish_category_metrics(spark: SparkSession, tables_dir: str,
-                             as_of: datetime | None = None) -> DataFrame:
+                             as_of: datetime | None = None,
+                             client_factory: ClientFactory | None = None) -> DataFrame:
     """Upsert count and mean total delay per category over all pairs into
     the cache, then stamp ``last_update``; returns the new cache."""
     as_of = as_of or latest_delivery(spark, tables_dir)
     stats = _pair_category_stats(spark, tables_dir)
     fields = kv.category_fields(stats, {"count": "num_flights", "avg_delay": "avg_delay"})
-    cache = kv.upsert_cache(inputs.metric_cache(spark, tables_dir), fields)
-    cache = kv.upsert_cache(cache, kv.refresh_marker(spark, as_of))
+    cache = updated_cache(spark, tables_dir, fields, as_of, client_factory)
     return _write_cache(spark, cache, tables_dir, "category_metrics")
 
 
 def publish_delay_counts(spark: SparkSession, tables_dir: str, as_of: datetime | None = None,
-                         load: bool = True) -> DataFrame:
+                         load: bool = True, client_factory: ClientFactory | None = None) -> DataFrame:
     """Upsert the fact table's per-category counts into the cache, then
     stamp ``last_update`` with the run time. With ``load`` the fact table is
     (re)loaded first, as in the daily run."""
@@ -72,6 +85,5 @@ def publish_delay_counts(spark: SparkSession, tables_dir: str, as_of: datetime |
         load_fact_flights(spark, tables_dir, table=table)
     counts = fact_category_counts(spark, table)
     fields = kv.category_fields(counts, {"count": "count"})
-    cache = kv.upsert_cache(inputs.metric_cache(spark, tables_dir), fields)
-    cache = kv.upsert_cache(cache, kv.refresh_marker(spark, as_of or datetime.now(timezone.utc)))
+    cache = updated_cache(spark, tables_dir, fields, as_of or datetime.now(timezone.utc), client_factory)
     return _write_cache(spark, cache, tables_dir, "delay_counts")

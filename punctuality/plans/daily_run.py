@@ -27,6 +27,7 @@ from punctuality.operators import pairing
 from punctuality.operators import reports as ops
 from punctuality.operators.sampling import draw_sample, exact_flag
 from punctuality.plans import inputs
+from punctuality.plans.cache import ClientFactory, updated_cache
 from punctuality.plans.modeling import TEST_FRACTION
 from punctuality.plans.runs import run_dir
 from punctuality.plans.staging import (FRACTION, SEED, fact_category_counts, fact_table,
@@ -40,9 +41,14 @@ log = logging.getLogger("punctuality")
 
 def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None = None,
                     fraction: float = FRACTION, seed: int = SEED,
-                    run_time: datetime | None = None) -> DataFrame:
+                    run_time: datetime | None = None, client_factory: ClientFactory | None = None,
+                    jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Run the pipeline once for ``run_date``; returns the stage row counts
-    (clean, sampled, merged, loaded, report, published)."""
+    (clean, sampled, merged, loaded, report, published).
+
+    With ``client_factory`` the counts also go to a live key-value store, with
+    ``jdbc_url`` the fact table also goes to a database, as ``fact_flights``.
+    """
     run_time = run_time or datetime.now(timezone.utc)
     run_date = run_date or run_time.date()
     root = run_dir(spark, tables_dir, "daily", run_date.isoformat())
@@ -68,6 +74,8 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     fact, _, loaded_n = draw_sample(merged, fraction, seed, "fact")
     load_table(fact.select(*MERGED_COLUMNS), table,
                location=posixpath.join(root, "warehouse", "fact_flights"))
+    if jdbc_url:
+        load_table(spark.table(table), "fact_flights", jdbc_url=jdbc_url, jdbc_properties=jdbc_properties)
     log.info("loaded %d rows into %s", loaded_n, table)
 
     report = monthly_fact_report(spark, table)
@@ -91,9 +99,7 @@ def daily_delay_run(spark: SparkSession, tables_dir: str, run_date: date | None
     counts = fact_category_counts(spark, table)
     fields = stage(kv.category_fields(counts, {"count": "count"}), "cache_counts")
     published_n = fields.count()
-    cache = kv.upsert_cache(inputs.metric_cache(spark, tables_dir), fields)
-    cache = kv.upsert_cache(cache, kv.refresh_marker(spark, run_time))
-    write_stage(cache, posixpath.join(root, "cache"))
+    write_stage(updated_cache(spark, tables_dir, fields, run_time, client_factory), posixpath.join(root, "cache"))
 
     delete_path(spark, staging)
     rows = [("clean", clean_n), ("sampled", sampled_n), ("merged", merged_n),

@@ -9,10 +9,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from punctuality.operators.model import load_model
 from punctuality.operators.sampling import sample_size
 from punctuality.plans import cache, daily_run, modeling, reports, staging
+from punctuality.plans.runs import run_dir
+from punctuality.session import path_exists
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
+from tests.file_client import FileClient
 
 CLEAN = """
     SELECT * FROM flights
@@ -141,11 +145,34 @@ def test_publish_changes_only_delay_counts_and_last_update(spark):
     assert set(before) <= set(after)
 
 
-def test_daily_run_counts(spark):
-    tables = data_dir("sf0.001")
-    rows = {r.stage: r.rows for r in
-            daily_run.daily_delay_run(spark, tables, run_date=date(2025, 1, 1)).collect()}
+def test_daily_run_leaves_all_outputs_also_after_a_stop(spark, tmp_path):
+    tables, day, log = data_dir("sf0.001"), date(2025, 1, 1), tmp_path / "calls.txt"
+    root = run_dir(spark, tables, "daily", day.isoformat())
+
+    def no_store():
+        raise ConnectionError("no store")
+
+    with pytest.raises(Exception, match="no store"):
+        daily_run.daily_delay_run(spark, tables, run_date=day, client_factory=no_store)
+    assert path_exists(spark, f"{root}/staging")
+
+    rows = {r.stage: r.rows for r in daily_run.daily_delay_run(
+        spark, tables, run_date=day, client_factory=lambda: FileClient(str(log))).collect()}
     assert rows["clean"] == _clean_count(tables)
     assert rows["sampled"] == sample_size(rows["clean"], 0.1)
     assert rows["loaded"] == sample_size(rows["merged"], 0.1)
     assert rows["report"] <= 36 and rows["published"] <= 3
+    assert not path_exists(spark, f"{root}/staging")
+
+    report = spark.read.parquet(f"{root}/reports/monthly_stats")
+    assert report.agg(F.sum("num_flights")).first()[0] == rows["loaded"]
+    pivot = spark.read.parquet(f"{root}/reports/monthly_pivot")
+    assert pivot.count() == report.select("month").distinct().count()
+    assert spark.read.parquet(f"{root}/reports/classification_report").count() > 0
+    assert load_model(f"{root}/models/delay_classifier").stages
+
+    calls = log.read_text().splitlines()
+    assert len(calls) == rows["published"] + 1 and calls[-1].startswith("set last_update ")
+    stored = {(r.key, r.field): r.value for r in spark.read.parquet(f"{root}/cache").collect()}
+    for _, key, field, value in map(str.split, calls[:-1]):
+        assert stored[key, field] == value

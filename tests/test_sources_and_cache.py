@@ -13,6 +13,7 @@ from punctuality.plans import reports as jobs
 from punctuality.plans import staging
 from punctuality.sources import load_table, read_flights
 from tests import fixtures as fx
+from tests.file_client import FileClient
 
 
 def _write_csv(path, header, rows):
@@ -134,27 +135,11 @@ def test_empty_fact_changes_only_last_update(spark):
     assert reports.monthly_pivot(stats).columns == ["month", "early", "late", "on_time"]
 
 
-class _FakeClient:
-    """Appends calls to a file, standing in for a key-value store."""
-
-    def __init__(self, path):
-        self.path = path
-
-    def hset(self, key, mapping):
-        with open(self.path, "a") as f:
-            for field, value in mapping.items():
-                f.write(f"hset {key} {field} {value}\n")
-
-    def set(self, key, value):
-        with open(self.path, "a") as f:
-            f.write(f"set {key} {value}\n")
-
-
 def test_publish_sends_fields_then_last_update(spark, tmp_path):
     log = str(tmp_path / "calls.txt")
     rows = spark.createDataFrame([("delay:late", "count", "7"), ("delay:early", "count", "2"),
                                   ("last_update", None, "t")], schemas.METRIC_CACHE)
-    kv.publish(rows.repartition(2), lambda: _FakeClient(log))
+    kv.publish(rows.repartition(2), lambda: FileClient(log))
     lines = open(log).read().splitlines()
     assert sorted(lines[:2]) == ["hset delay:early count 2", "hset delay:late count 7"]
     assert lines[-1] == "set last_update t"
