@@ -87,3 +87,15 @@ def publish_delay_counts(spark: SparkSession, tables_dir: str, as_of: datetime |
     fields = kv.category_fields(counts, {"count": "count"})
     cache = updated_cache(spark, tables_dir, fields, as_of or datetime.now(timezone.utc), client_factory)
     return _write_cache(spark, cache, tables_dir, "delay_counts")
+
+
+def sync_route_cache(spark: SparkSession, tables_dir: str, as_of: datetime | None = None,
+                     client_factory: ClientFactory | None = None) -> DataFrame:
+    """The changes that bring the cache's per-route figures up to date. With a
+    ``client_factory`` they are applied to a live store, ``last_update`` last,
+    also when there are none."""
+    fields = cut_lineage(kv.route_fields(inputs.clean(spark, tables_dir)))
+    changes = cut_lineage(kv.cache_changes(inputs.metric_cache(spark, tables_dir), fields, kv.ROUTE_PREFIX))
+    if client_factory:
+        kv.apply_changes(changes, client_factory, as_of or datetime.now(timezone.utc))
+    return changes

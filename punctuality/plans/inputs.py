@@ -1,12 +1,12 @@
-"""Readers of the three input tables inside a folder of tables."""
+"""Readers of the input tables inside a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.operators.cleaning import clean_flights, clean_rows
-from punctuality.schemas import WORKING_COLUMNS
-from punctuality.sources import read_flights, read_metric_cache, read_weather, table_path
+from punctuality.schemas import AIRCRAFT_LEGS, WORKING_COLUMNS
+from punctuality.sources import read_flights, read_metric_cache, read_table, read_weather, table_path
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +24,10 @@ def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_weather(spark, table_path(spark, tables_dir, "weather"))
 
 
+def aircraft_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(spark, tables_dir, "aircraft_legs"), AIRCRAFT_LEGS)
+
+
 def metric_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_metric_cache(spark, table_path(spark, tables_dir, "metric_cache"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.operators import cleaning, correlation, pairing, profiling
+from punctuality.operators import cleaning, correlation, history, legs, pairing, profiling
 from punctuality.operators import reports as ops
 from punctuality.plans import inputs
 from punctuality.plans.runs import run_dir
@@ -211,3 +211,28 @@ def carrier_hub_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tail_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, routes and airlines per aircraft and month."""
     return ops.tail_utilisation(inputs.flights(spark, tables_dir))
+
+
+def airport_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports' days with departures far later than in the four weeks before."""
+    return history.airport_delay_alerts(inputs.flights(spark, tables_dir))
+
+
+def delay_stats_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly delay figures as they stood at every month's end."""
+    return history.delay_stats_as_known(inputs.keyed_flights(spark, tables_dir))
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late arrivals carry into an aircraft's next departure, per day."""
+    return legs.delay_propagation(inputs.aircraft_legs(spark, tables_dir))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections offered, cancelled and missed per airport."""
+    return legs.missed_connections(inputs.aircraft_legs(spark, tables_dir))
+
+
+def departure_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure delay by the traffic scheduled around the departure."""
+    return legs.departure_congestion(inputs.aircraft_legs(spark, tables_dir))

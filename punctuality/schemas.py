@@ -39,6 +39,13 @@ WEATHER = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in WEATHER_READINGS])
 WEATHER_COLUMNS = [f.name for f in WEATHER.fields]
 
+# Scheduled legs of aircraft, one row per delivery of a leg's record.
+AIRCRAFT_LEGS = T.StructType(
+    [T.StructField("leg_id", T.LongType()), T.StructField("service_date", T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in ("tailnum", "carrier", "origin", "dest")]
+    + [T.StructField(c, T.TimestampType())
+       for c in ("sched_dep_at", "sched_arr_at", "dep_at", "arr_at", "loaded_at")])
+
 METRIC_CACHE = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("field", T.StringType()),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("flights", "weather", "metric_cache"):
+    for name in ("flights", "weather", "metric_cache", "aircraft_legs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

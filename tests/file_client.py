@@ -13,3 +13,11 @@ class FileClient:
     def set(self, key, value):
         with open(self.path, "a") as f:
             f.write(f"set {key} {value}\n")
+
+    def hdel(self, key, field):
+        with open(self.path, "a") as f:
+            f.write(f"hdel {key} {field}\n")
+
+    def delete(self, key):
+        with open(self.path, "a") as f:
+            f.write(f"delete {key}\n")

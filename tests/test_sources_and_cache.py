@@ -145,6 +145,33 @@ def test_publish_sends_fields_then_last_update(spark, tmp_path):
     assert lines[-1] == "set last_update t"
 
 
+def test_applied_route_changes_leave_nothing_to_change(spark, tmp_path):
+    # Made-up cache: one right entry, one outdated, two of a route no longer flown.
+    flights = spark.createDataFrame(
+        [(" aaa", "BBB", 0.0, 1.0), ("AAA", "bbb ", 0.0, 0.0), ("AAA", "CCC", -1.0, 1.0)],
+        "origin string, dest string, dep_delay double, arr_delay double")
+    entries = {("route:AAA-BBB", "count"): "2", ("route:AAA-BBB", "avg_delay"): "9.0000",
+               ("route:OLD-BBB", "count"): "4", ("route:OLD-BBB", None): "x", ("other", None): "y"}
+
+    def changes():
+        cache = spark.createDataFrame([(*k, v) for k, v in entries.items()], schemas.METRIC_CACHE)
+        return kv.cache_changes(cache, kv.route_fields(flights), kv.ROUTE_PREFIX)
+
+    log = str(tmp_path / "calls.txt")
+    kv.apply_changes(changes(), lambda: FileClient(log), datetime(2024, 1, 1))
+    calls = [line.split(" ") for line in open(log).read().splitlines()]
+    assert calls[-1] == ["set", "last_update", "2024-01-01T00:00:00.000000"]
+    for call, key, *rest in calls[:-1]:
+        if call == "hset":
+            entries[key, rest[0]] = rest[1]
+        else:
+            del entries[key, rest[0] if call == "hdel" else None]
+    assert entries == {("route:AAA-BBB", "count"): "2", ("route:AAA-BBB", "avg_delay"): "0.5000",
+                       ("route:AAA-CCC", "count"): "1", ("route:AAA-CCC", "avg_delay"): "0.0000",
+                       ("other", None): "y"}
+    assert changes().isEmpty()
+
+
 def test_export_round_trip_keeps_header_and_values(spark, tmp_path):
     import glob
     import math
