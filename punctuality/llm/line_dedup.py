@@ -162,8 +162,8 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
     groups = linked_groups(keys, similar).withColumnRenamed("node", "line")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or component is not null") \
         .select("line", "first", F.coalesce("component", "line").alias("component"))
-    stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
-    repeated = stored(repeated.join(stays, "component").select("line", "stays"))
+    stays = stored(repeated.groupBy("component").agg(F.min("first").alias("stays")))
+    repeated = stored(join_narrow(repeated, stays, "component").select("line", "stays"))
     removed = stored(join_narrow(lines, repeated, "line").where(F.struct("doc", "number") != F.col("stays"))
                      .groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("number").alias("_removed")))
     kept = F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains("_removed", at))
