@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from punctuality.llm.components import connected_components
 from punctuality.session import cut_lineage, work_dir
 
 MAX_BROADCAST_ROWS = 1_000_000
 SMALL_KEY = 8
+BLOCK_NODES = 256
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -74,14 +75,51 @@ def _pairs_between(keys: DataFrame, shared: DataFrame, groups: DataFrame) -> Dat
         .where("of != other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
-def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after more links between their nodes or others."""
+    if links.isEmpty():
+        return groups
+    return cut_lineage(connected_components(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links.select("a", "b"))))
+
+
+def _pairs_across(keys: DataFrame, shared: DataFrame, groups: DataFrame,
+                  possible: Callable[[Column, Column], Column] | None) -> DataFrame:
+    """All pairs of nodes that share a key but belong to different groups.
+
+    A group's nodes in a key are dealt into blocks of about ``BLOCK_NODES``,
+    and blocks of different groups meet, so nodes of one group are not paired
+    and a large key is spread over many rows.
+    """
+    found = join_narrow(keys, shared.select("key"), "key") \
+        .join(groups.withColumnRenamed("component", "of"), "node", "left") \
+        .withColumn("of", F.coalesce("of", "node"))
+    sizes = cut_lineage(found.groupBy("key", "of").agg(F.count("*").alias("n")))
+    split = cut_lineage(sizes.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.max("n").alias("n"))
+                        .where("low != high").select("key", "n"))
+    mark = F.col("mark") if possible else F.lit(0).alias("mark")
+    blocks = cut_lineage(join_narrow(found, split, "key")
+                         .groupBy("key", "of", F.expr(f"pmod(xxhash64(node), ceil(n / {BLOCK_NODES}))").alias("block"))
+                         .agg(F.collect_list(F.struct("node", mark)).alias("nodes")))
+    met = blocks.join(blocks.select("key", F.col("of").alias("other"), F.col("nodes").alias("others")), "key") \
+        .where("of > other").select(F.explode("nodes").alias("x"), "others")
+    if possible:
+        met = met.select("x", F.filter("others", lambda y: possible(F.col("x.mark"), y["mark"])).alias("others"))
+    return met.select(F.col("x.node").alias("x"), F.explode("others.node").alias("y")) \
+        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+
+
+def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                  possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
     ``keys`` is a stored table of distinct ``(key, node)``; ``similar`` keeps
-    the pairs ``(a, b)`` that are links. Nodes that share a key with at most
-    ``SMALL_KEY`` nodes are grouped as if all were compared. In a larger key
-    each node is compared with the centre and then, where it still stands
-    apart, with one more node per key, so the work stays in proportion.
+    the pairs ``(a, b)`` that are links. The groups are those of comparing all
+    nodes that share a key. Nodes are first compared with the centre of each
+    large key, then with one node of another group, which joins most of them;
+    whatever shares a key and still stands apart is then compared in full.
+    ``possible`` tells from the column ``mark`` of two nodes in ``keys`` whether
+    they can be a link at all.
     """
     shared = cut_lineage(keys.groupBy("key").agg(F.max("node").alias("a"), F.min("node").alias("b"),
                                                  F.count("*").alias("n")).where("a != b"))
@@ -92,7 +130,7 @@ def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame]) ->
     first = cut_lineage(first)
     links = cut_lineage(similar(first))
     groups = cut_lineage(connected_components(links))
-    more = cut_lineage(similar(cut_lineage(_pairs_between(keys, shared, groups).join(first, ["a", "b"], "left_anti"))))
-    if more.isEmpty():
-        return groups
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    second = cut_lineage(_pairs_between(keys, shared, groups).join(first, ["a", "b"], "left_anti"))
+    groups = _joined(groups, cut_lineage(similar(second)))
+    rest = cut_lineage(_pairs_across(keys, shared, groups, possible).join(first.union(second), ["a", "b"], "left_anti"))
+    return groups if rest.isEmpty() else _joined(groups, cut_lineage(similar(rest)))
