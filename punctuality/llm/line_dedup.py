@@ -1,38 +1,37 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Lines are compared by their lower-cased words, with digits made equal. A
-64-bit SimHash of the words is cut into four blocks; two hashes that differ in
-at most two bits agree in at least two blocks, so every pair of blocks is a
-join key. Lines that meet are verified by edit similarity of their words, and
-one occurrence per connected group stays.
+Lines are compared by their lower-cased words, with digits made equal. MinHash
+values of a line's word pairs are banded; lines with a band in common meet.
+Similar lines share most of their word pairs wherever the changed words stand.
+Lines that meet are verified by edit similarity of their words, and one
+occurrence per connected group stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from punctuality.llm.grouping import join_narrow, linked_groups, stored
-from punctuality.llm.words import BYTE_CODES, run_hashes, slices, utf8, word_spans
+from punctuality.llm.words import BYTE_CODES, mix, run_hashes, slices, utf8, word_spans
 from punctuality.session import cut_lineage
 
-BLOCKS, BLOCK_BITS = 4, 16
-MAX_BITS = 2
+BANDS, ROWS = 12, 3
 MIN_WORDS = 5
-# Words of fewer bytes are in most lines and would make all SimHashes alike.
-MIN_BYTES = 4
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * _STEP)
 _FOLD = np.array([b if b >= 128 or b == 10 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _FOLD[65:91] += 32
 _FOLD[48:58] = 48
 
 
-def line_hashes(texts: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
-    """``(text, line number, hash, SimHash)`` of all lines of enough words."""
+def _lines(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
+    """The hashes of all words, and ``(text, line number, first word, end)`` of
+    all lines of enough words."""
     data, bounds = utf8(texts)
     data = _FOLD[data]
     starts, stops, _ = word_spans(data, bounds)
@@ -45,35 +44,38 @@ def line_hashes(texts: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray
     number = np.arange(len(text)) - np.searchsorted(text, text)
     first = np.searchsorted(starts, begin)
     last = np.append(first[1:], len(starts))
-    kept = last - first >= min_words
-    text, number, first, last = text[kept], number[kept], first[kept], last[kept]
-    if not len(text):
-        return text, number, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    telling = stops - starts >= MIN_BYTES
-    return (text, number, run_hashes(words, first, last).view(np.int64), _simhashes(words, telling, first, last))
+    kept = last - first >= max(min_words, 1)
+    return words, text[kept], number[kept], first[kept], last[kept]
 
 
-def _simhashes(words: np.ndarray, telling: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Per run of words, the majority of each hash bit over its telling words;
-    a run without such words has its own hash.
+def line_hashes(texts: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, line number, hash)`` of all lines of enough words."""
+    words, text, number, first, last = _lines(texts, min_words)
+    return text, number, run_hashes(words, first, last).view(np.int64)
 
-    The bits are summed in byte lanes of 64-bit numbers, which hold up to 255
-    words, so longer runs are added up from parts.
+
+def line_bands(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of every run of words, one number per band and the parity of its words.
+
+    Each word flips one of 64 parity bits, so the parities of two lines differ
+    in no more bits than there are words to insert and delete between them.
     """
-    parts = -(-(last - first) // 255)
-    line = np.repeat(np.arange(len(first)), parts)
-    heads = np.cumsum(parts) - parts
-    low = first[line] + 255 * (np.arange(len(line)) - heads[line])
-    high = np.minimum(low + 255, last[line])
-    sums = np.empty((len(line), 8), np.uint64)
-    for bit in range(8):
-        lanes = np.where(telling, (words >> np.uint64(bit)) & np.uint64(0x0101010101010101), np.uint64(0))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lanes)])
-        sums[:, bit] = total[high] - total[low]
-    counts = np.add.reduceat(sums.view(np.uint8), heads, axis=0, dtype=np.int64)
-    number = np.diff(np.concatenate([[0], np.cumsum(telling)])[np.stack([first, last])], axis=0)[0]
-    found = np.packbits(2 * counts > number[:, None], axis=1).view(np.int64).ravel()
-    return np.where(number > 0, found, run_hashes(words, first, last).view(np.int64))
+    if not len(first):
+        return np.zeros((0, BANDS), np.int64), np.zeros(0, np.int64)
+    size = last - first
+    heads = np.cumsum(size) - size
+    at = np.arange(size.sum()) + np.repeat(first - heads, size)
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (words[at] & np.uint64(63)), heads)
+    pairs = (run_hashes(words, at, np.minimum(at + 2, np.repeat(last, size))) >> np.uint64(32)).astype(np.uint32)
+    keys = np.empty((len(first), BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(first), band + 1, np.uint64) * _STEP
+        for seed in _SEEDS[band * ROWS:(band + 1) * ROWS]:
+            draw = (pairs ^ np.uint32(seed >> np.uint64(32))) * np.uint32(seed & np.uint64(0xFFFFFFFF) | np.uint64(1))
+            draw = (draw ^ (draw >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            key = mix(key + np.minimum.reduceat(draw, heads))
+        keys[:, band] = key
+    return keys.view(np.int64), parity.view(np.int64)
 
 
 def edit_similar(a: Sequence, b: Sequence, similarity: float) -> bool:
@@ -95,12 +97,6 @@ def edit_similar(a: Sequence, b: Sequence, similarity: float) -> bool:
     return False
 
 
-def _block_keys(simhash: str) -> Column:
-    blocks = [F.shiftrightunsigned(simhash, BLOCK_BITS * i).bitwiseAND((1 << BLOCK_BITS) - 1) for i in range(BLOCKS)]
-    return F.array(*[F.lit(number) * (1 << 2 * BLOCK_BITS) + blocks[i] * (1 << BLOCK_BITS) + blocks[j]
-                     for number, (i, j) in enumerate(combinations(range(BLOCKS), BLOCKS - MAX_BITS))])
-
-
 def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``docs`` without the repeated lines of its texts, plus ``removed_lines``.
@@ -116,21 +112,42 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, number, line, simhash = line_hashes(part.column("text"), min_words)
+                text, number, line = line_hashes(part.column("text"), min_words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(line),
-                     pa.array(simhash)], ["doc", "number", "line", "simhash"])
+                    [part.column("doc").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(line)],
+                    ["doc", "number", "line"])
+
+    def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, text, number, first, last = _lines(part.column("text"), min_words)
+                numbers = part.column("numbers")
+                wanted = np.repeat(np.arange(len(numbers)), numbers.value_lengths().to_numpy()) << 32
+                at = np.isin((text << 32) | number, wanted | numbers.flatten().to_numpy())
+                first, last = first[at], last[at]
+                bands, parity = line_bands(words, first, last)
+                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * BANDS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(run_hashes(words, first, last).view(np.int64)), pa.array(parity),
+                     pa.array((last - first).astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
+                    ["line", "parity", "size", "bands"])
+
+    lines = stored(texts.mapInArrow(hash_lines, f"doc {kind}, number int, line long"))
+    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("n")))
+    firsts = stored(distinct.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("first.number").alias("numbers")))
+    signed = stored(join_narrow(texts, firsts, "doc").select("text", "numbers")
+                    .mapInArrow(sign_lines, "line long, parity long, size int, bands array<long>"))
+    keys = signed.select(F.explode("bands").alias("key"), F.col("line").alias("node"), F.struct("parity", "size").alias("mark"))
 
-    lines = stored(texts.mapInArrow(hash_lines, f"doc {kind}, number int, line long, simhash long"))
-    distinct = stored(lines.groupBy("line").agg(F.min(F.struct("doc", "number")).alias("first"),
-                                                F.min("simhash").alias("simhash"), F.count("*").alias("n")))
-    keys = distinct.select(F.explode(_block_keys("simhash")).alias("key"), F.col("line").alias("node"))
+    def possible(a: Column, b: Column) -> Column:
+        apart = F.bit_count(a["parity"].bitwiseXOR(b["parity"]))
+        return apart <= (1 - similarity) * (a["size"] + b["size"]) + 1e-9
 
     def similar(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            hashes = distinct.select(F.col("line").alias(side), F.col("simhash").alias(f"{side}_bits"))
-            pairs = cut_lineage(join_narrow(hashes, pairs, side))
-        pairs = pairs.where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= MAX_BITS).select("a", "b")
+            marks = signed.select(F.col("line").alias(side), F.struct("parity", "size").alias(f"{side}_mark"))
+            pairs = cut_lineage(join_narrow(marks, pairs, side))
+        pairs = cut_lineage(pairs.where(possible(F.col("a_mark"), F.col("b_mark"))).select("a", "b").distinct())
         wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
         places = stored(distinct.join(wanted, "line").groupBy(F.col("first.doc").alias("doc"))
                         .agg(F.collect_list(F.struct("first.number", "line")).alias("places")))
@@ -159,7 +176,7 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
             .join(contents.select(F.col("line").alias("b"), F.col("content").alias("right")), "b") \
             .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
-    groups = linked_groups(keys, similar).withColumnRenamed("node", "line")
+    groups = linked_groups(keys, similar, possible).withColumnRenamed("node", "line")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or component is not null") \
         .select("line", "first", F.coalesce("component", "line").alias("component"))
     stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
