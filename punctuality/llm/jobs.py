@@ -7,11 +7,16 @@ five; the others are held out.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from punctuality.llm import (credentials, decontamination, line_dedup, near_duplicates, packing, passage_dedup,
-                             quality, text_rules, toxicity)
+                             periodic_runs, quality, resampling, text_rules, token_files, toxicity)
+from punctuality.session import work_dir
 
 SEQUENCE_LENGTH = 1024
 MIN_WORDS = 50
@@ -112,3 +117,43 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that several documents share."""
     return passage_dedup.repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs, the one with most periods, and checksums
+    of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    most = F.reduce("runs", none, lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and report what these hold."""
+    path = work_dir(spark, "llm", f"tokens-{uuid4().hex}")
+    token_files.write_token_files(read(spark, tables_dir, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ids")
+            ids, bounds = memoryview(lists.values.to_numpy()), lists.offsets.to_pylist()
+            sums = [zlib.crc32(ids[low:high]) for low, high in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                             [*batch.schema.names[:3], "ids_crc32"])
+
+    return token_files.read_token_files(spark, path) \
+        .mapInArrow(sum_up, "doc_id long, start long, n_tokens long, ids_crc32 long")
