@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,17 @@ from punctuality.llm.words import slices
 
 END_ID = 1
 SEPARATOR = "\0"
+MARKS = ".,;:!?"
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so each distinct
-    word needs to be encoded only once. The last few hundred thousand words are
-    remembered."""
+    """Encodes texts with a tokenizer that drops white space and splits words from
+    punctuation, so each distinct word needs to be encoded only once. The first
+    few hundred thousand words are remembered, also by later tasks of a worker."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
@@ -61,12 +63,13 @@ class WordEncoder:
         """The ids of all texts and the bounds of each; a null text is empty."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in distinct if word not in self.known]
+        distinct = list(map(without_marks, coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        new = list({piece for pieces in distinct for piece in pieces} - self.known.keys())
         self.known.update(zip(new, self.encode_words(new)))
-        codes = [self.known[word] for word in distinct]
+        codes = [self.known[word] + self.known[marks] for word, marks in distinct]
+        if len(self.known) > REMEMBERED_WORDS:
+            for word in new:
+                del self.known[word]
         ends = np.cumsum([0, *map(len, codes)]) // 4
         by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), np.int32)))
         found = by_word.take(coded.indices)
@@ -74,6 +77,17 @@ class WordEncoder:
         return found.flatten().to_numpy(), total[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
 
 
+def without_marks(word: str) -> tuple[str, str]:
+    """``word`` and the punctuation that ends it, if that follows a letter or digit."""
+    core = word.rstrip(MARKS)
+    return (core, word[len(core):]) if core[-1:].isalnum() else (word, "")
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
                       row_group_bytes: int = ROW_GROUP_BYTES, page_rows: int = PAGE_ROWS, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
@@ -87,7 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part_id, before = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part_id, before = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
                 ids, bounds = encoder(part.column("text"))
