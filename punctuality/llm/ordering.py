@@ -24,11 +24,12 @@ def sorted_table(df: DataFrame, *order: Column, partitions: int | None = None) -
 def with_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     """``df`` with its row numbers 1, 2, 3, ... in ``order``; ties take any order.
 
-    The sorted rows are stored with their partition and place. Only the sizes of
-    the partitions, one row each, are then summed up in a single task.
+    The rows are stored, as sorting reads them twice, and stored again with their
+    partition and place. Only the sizes of the partitions, one row each, are then
+    summed up in a single task.
     """
     place = F.monotonically_increasing_id()
-    placed = stored(sorted_table(df, *order).withColumn("_part", F.shiftright(place, 33))
+    placed = stored(sorted_table(stored(df), *order).withColumn("_part", F.shiftright(place, 33))
                     .withColumn("_at", place.bitwiseAND((1 << 33) - 1)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("_part").count() \
