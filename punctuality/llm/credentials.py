@@ -13,6 +13,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+DOTTED = re.compile(r"[A-Za-z0-9_.-]+")
+OPENING = "eyJ"  # how an encoded JSON object begins
 OPENSSH = b"openssh-key-v1\0"
 
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdefABCDEF"))
@@ -91,11 +93,27 @@ def is_signed_token(text: str) -> bool:
     header, claims, _ = text.split(".")
     try:
         header, claims = json.loads(_decode(header)), json.loads(_decode(claims))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
+def signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every signed token. Each run of parts between dots is
+    cut once, so the work follows the length of the text."""
+    for run in DOTTED.finditer(text):
+        parts = run[0].split(".")
+        begins = list(accumulate((len(part) + 1 for part in parts), initial=run.start()))
+        number = 0
+        while number + 2 < len(parts):
+            at = parts[number].find(OPENING)
+            start, end = begins[number] + at, begins[number + 2] + len(parts[number + 2])
+            if at >= 0 and parts[number + 1].startswith(OPENING) and parts[number + 2] and is_signed_token(text[start:end]):
+                yield start, end
+                number += 2
+            number += 1
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret, sorted; ``kind`` counts ``KINDS``
     and offsets count characters."""
@@ -111,7 +129,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         raw = bytes.fromhex(digits) if len(digits) % 2 == 0 and re.fullmatch("[0-9a-f]+", digits) else b""
         if is_private_key(raw) or is_private_key(_decode(m[0])):
             out.append((m.start(), 3, m.end()))
-    out += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+    out += [(start, 4, end) for start, end in signed_tokens(text)]
     return sorted(out)
 
 

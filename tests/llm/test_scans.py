@@ -6,12 +6,14 @@ import base64
 import json
 import random
 import re
+import time
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 
-from punctuality.llm import credentials, decontamination, text_rules, url_filter
+from punctuality.llm import credentials, decontamination, jobs, text_rules, url_filter
 from punctuality.llm.words import slices
 
 
@@ -46,6 +48,35 @@ def test_secrets_in_all_forms(documents):
     assert found[11] == found[12] == found[13] == found[14] == []
 
 
+def test_hostile_texts_are_scanned_in_time(documents):
+    part = lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    # Made-up tokens: a header nested too deeply to parse, and one behind other parts.
+    nested = f"{part('{"a":' + '[' * 200_000)}.{part('{"b":1}')}.c2ln"
+    token = f"{part('{"alg":"none"}')}.{part('{"b":1}')}.c2ln"
+    texts = [nested, "eyJ" * 700_000, "eyJ." * 300_000, f"x.y-{token}.z {token}", "eyJ.eyJ.eyJ"]
+    started = time.monotonic()
+    found = {r.doc_id: [(s.start, s.end) for s in r.secrets if s.kind == 4] for r in credentials.with_secrets(documents(*texts)).collect()}
+    assert time.monotonic() - started < 60
+    assert found == {0: [], 1: [], 2: [], 3: [(4, 4 + len(token)), (7 + len(token), 7 + 2 * len(token))], 4: []}
+
+
+def test_secret_report_equals_plain_search(spark, tmp_path):
+    draw = random.Random(5)
+    # Made-up pieces that look like parts of credentials.
+    pieces = ["password", "PassWD", "api_key", "apikey", "token", "secret", ":", "=", " ", '"', "'", "é", "AKIA", "A9" * 8, "ab12" * 3,
+              "f0" * 12, "x", "\n", "9f"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(400)] + [None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rules = [("assign", r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 6, re.I | re.A),
+             ("access", "(AKIA[A-Z0-9]+)", 20, 0), ("hex", "([0-9a-f]+)", 24, 0)]
+    for r in jobs.scan_secrets(spark, str(tmp_path)).collect():
+        spans = [[(m.start(), i, m.end()) for m in re.finditer(pattern, texts[r.doc_id] or "", flags) if len(m[1]) >= size]
+                 for i, (_, pattern, size, flags) in enumerate(rules)]
+        listed = ",".join(f"{rules[i][0]}:{a}:{b}" for a, i, b in sorted(sum(spans, [])))
+        assert [r.n_assign, r.n_access, r.n_hex] == list(map(len, spans))
+        assert r.base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def plain_hits(text, items):
     """Every window of every item looked up at every place."""
     fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
