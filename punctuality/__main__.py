@@ -17,10 +17,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from punctuality.plans import cache, daily_run, modeling, reports, staging, upserts
+from punctuality.plans import cache, daily_run, histories, modeling, reports, rotations, staging, upserts
 from punctuality.session import build_session
 
-MODULES = (reports, staging, modeling, cache, upserts)
+MODULES = (reports, staging, modeling, cache, upserts, histories, rotations)
 
 
 def jobs() -> dict:

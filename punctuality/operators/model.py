@@ -14,7 +14,7 @@ weight, which leaves the objective unchanged and shrinks each L-BFGS pass.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +120,29 @@ def fit_classifier(train: DataFrame, features: list[str] | None = None,
         grouped.unpersist()
 
 
+def fit_forest(train: DataFrame, features: list[str], trees: int = 40, depth: int = 10, seed: int = 42) -> PipelineModel:
+    """Fit a random forest on ``train``, which has the feature columns and ``target``.
+
+    Trees split on values in any unit, so features are not scaled. Each level of
+    all trees takes one pass that sends histograms, not rows, to the driver.
+    """
+    rows = train.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL).cast("double").alias(LABEL))
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="_features"),
+        RandomForestClassifier(featuresCol="_features", labelCol=LABEL, numTrees=trees, maxDepth=depth, seed=seed),
+    ]).fit(rows)
+
+
+def accuracy_and_f1(scored: DataFrame) -> tuple[int, float, float]:
+    """Rows, accuracy and the mean F1 of the three classes (0/0 is 0), from the
+    counts per label and prediction."""
+    counts = {(r[LABEL], r["prediction"]): r["rows"] for r in confusion_counts(scored).collect()}
+    rows, hits = sum(counts.values()), {c: counts.get((c, c), 0) for c in CLASSES}
+    named = {c: sum(n for pair, n in counts.items() for side in pair if side == c) for c in CLASSES}
+    f1 = sum(2 * hits[c] / named[c] for c in CLASSES if named[c]) / len(CLASSES)
+    return rows, sum(hits.values()) / rows if rows else 0.0, f1
+
+
 def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus prediction (int) and probability (array of 3)."""
     keep = keep or []

@@ -128,12 +128,11 @@ def score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARRIVAL_FEATURES = ["month", "dep_delay", "sched_hour", "distance", *WEATHER_READINGS]
 
 
-def predict_arrival_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast the arrival bucket from what is known at departure.
+def arrival_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose arrival bucket can be forecast from what is known at departure,
+    split 80/20 and written as a stage.
 
-    Rows need exactly one weather row for their date and every feature
-    present. Same split, scaling and model family as the delay model; the
-    fitted model is saved, overwriting.
+    Rows need exactly one weather row for their date and every feature present.
     """
     clean = inputs.clean_all_columns(spark, tables_dir)
     single = weather_rows_per_date(inputs.weather(spark, tables_dir)).filter(
@@ -148,8 +147,45 @@ def predict_arrival_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = exact_flag(rows, TEST_FRACTION, SEED, "split", "is_test", rounding="ceil")
     path = run_dir(spark, tables_dir, "stages", "arrival_split")
     write_stage(split.select(*ARRIVAL_FEATURES, ml.LABEL, "is_test"), path)
-    split = read_stage(spark, path)
+    return read_stage(spark, path)
+
+
+def arrival_model_path(spark: SparkSession, tables_dir: str) -> str:
+    return run_dir(spark, tables_dir, "models", "arrival_classifier")
+
+
+def predict_arrival_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the arrival bucket. Same split, scaling and model family as the
+    delay model; the fitted model is saved, overwriting."""
+    split = arrival_split(spark, tables_dir)
     model = ml.fit_classifier(split.filter(~F.col("is_test")), ARRIVAL_FEATURES)
-    ml.save_model(model, run_dir(spark, tables_dir, "models", "arrival_classifier"))
+    ml.save_model(model, arrival_model_path(spark, tables_dir))
     scored = ml.score(model, split.filter(F.col("is_test")), keep=[ml.LABEL])
     return ml.classification_report(scored)
+
+
+def saved_arrival_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The latest model that ``predict_arrival_category`` saved; it runs first
+    if there is none."""
+    path = arrival_model_path(spark, tables_dir)
+    if not path_exists(spark, path):
+        predict_arrival_category(spark, tables_dir)
+    return ml.load_model(path)
+
+
+def compare_arrival_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic regression and a random forest on the same split, next to always
+    naming the most frequent bucket. The one with the best mean F1 is saved as
+    ``models/selected_arrival_classifier``, overwriting."""
+    split = arrival_split(spark, tables_dir)
+    train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
+    frequent = train.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL]
+    models = {"logistic": ml.fit_classifier(train, ARRIVAL_FEATURES), "forest": ml.fit_forest(train, ARRIVAL_FEATURES)}
+    scored = {"majority": test.select(ml.LABEL, F.lit(frequent).alias("prediction"))} | {
+        name: ml.score(model, test, keep=[ml.LABEL]) for name, model in models.items()}
+    figures = {name: ml.accuracy_and_f1(rows) for name, rows in scored.items()}
+    best = max(figures, key=lambda name: figures[name][2])
+    if best in models:
+        ml.save_model(models[best], run_dir(spark, tables_dir, "models", "selected_arrival_classifier"))
+    return spark.createDataFrame([(name, *found, name == best) for name, found in figures.items()],
+                                 "model string, test_rows bigint, accuracy double, macro_f1 double, selected boolean")
