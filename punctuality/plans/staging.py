@@ -66,15 +66,17 @@ def ingest_weather(spark: SparkSession, tables_dir: str, path: str | None = None
     return read_stage(spark, path)
 
 
-def import_csv_inputs(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+def import_csv_inputs(spark: SparkSession, csv_dir: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """Write ``flights.csv`` and ``weather.csv`` of a folder as typed tables.
 
     ``out_dir`` can then be passed to every other job. Returns the imported
-    flights. CSV fields may hold line breaks, so one task reads one file: at
-    scale, deliver the feed as a folder of many files.
+    flights. The tables have only the columns that the files have, so jobs that
+    need others, such as ``flight_id``, say so. Set ``multi_line`` if fields hold
+    line breaks; one task then reads one file.
     """
     for name, read in (("weather", read_weather), ("flights", read_flights)):
-        write_stage(read(spark, posixpath.join(csv_dir, f"{name}.csv")), posixpath.join(out_dir, f"{name}.parquet"))
+        table = read(spark, posixpath.join(csv_dir, f"{name}.csv"), multi_line=multi_line, absent_as_null=False)
+        write_stage(table, posixpath.join(out_dir, f"{name}.parquet"))
     return read_flights(spark, posixpath.join(out_dir, "flights.parquet"))
 
 

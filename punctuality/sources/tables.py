@@ -51,19 +51,22 @@ def _csv_value(text: Column, field: T.StructField) -> Column:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               required: list[str] | None = None, fmt: str | None = None) -> DataFrame:
+               required: list[str] | None = None, fmt: str | None = None, multi_line: bool = False,
+               absent_as_null: bool = True) -> DataFrame:
     """Read ``path`` and return exactly the columns of ``schema``, in order.
 
     ``required`` columns must exist in the file (all of ``schema`` by default);
-    optional absent columns come back as typed NULLs. In CSV files, fields may
-    be quoted and hold line breaks, missing-value texts (``MISSING_TOKENS``)
+    optional absent columns come back as typed NULLs, or not at all without
+    ``absent_as_null``. In CSV files, fields may be quoted; with ``multi_line``
+    they may hold line breaks, but each file is then read by one task.
+    Missing-value texts (``MISSING_TOKENS``)
     become NULL, and a value that cannot be read as its column's type stops the
     job with an error that names the column.
     """
     fmt = _format_of(path, fmt)
     required = list(schema.fieldNames() if required is None else required)
     if fmt == "csv":
-        raw = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+        raw = spark.read.options(header=True, multiLine=multi_line, escape='"').csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
     present = set(raw.columns)
@@ -73,7 +76,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     cols = []
     for field in schema.fields:
         if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            if absent_as_null:
+                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         col = F.col(field.name)
         if fmt == "csv":
@@ -85,18 +89,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_flights(spark: SparkSession, path: str, fmt: str | None = None,
-                 required: list[str] | None = None) -> DataFrame:
+                 required: list[str] | None = None, **options: bool) -> DataFrame:
     """The raw flight feed with its eighteen columns.
 
-    The ten working columns are required; the others may be absent.
+    The ten working columns are required; the others may be absent. ``options``
+    are those of ``read_table``.
     """
     return read_table(spark, path, schemas.FLIGHTS,
-                      required=required or schemas.WORKING_COLUMNS, fmt=fmt)
+                      required=required or schemas.WORKING_COLUMNS, fmt=fmt, **options)
 
 
-def read_weather(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_weather(spark: SparkSession, path: str, fmt: str | None = None, **options: bool) -> DataFrame:
     """Daily weather readings, every row and all eight columns."""
-    return read_table(spark, path, schemas.WEATHER, fmt=fmt)
+    return read_table(spark, path, schemas.WEATHER, fmt=fmt, **options)
 
 
 def read_metric_cache(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from punctuality import schemas
 from punctuality.operators import metrics_kv as kv
 from punctuality.operators import reports
 from punctuality.plans import reports as jobs
-from punctuality.plans import staging
+from punctuality.plans import staging, upserts
 from punctuality.sources import load_table, read_flights
 from tests import fixtures as fx
 from tests.file_client import FileClient
@@ -61,6 +61,18 @@ def test_jobs_read_csv_folders(spark, tmp_path):
     assert sorted(map(tuple, jobs.monthly_delay_stats(spark, str(tmp_path / "c")).collect())) == plain
 
 
+def test_imported_feeds_lack_what_their_files_lack(spark, tmp_path):
+    row = ["2013", "1", "1", "517", "2", "830", "11", '"U\nA"', "EWR", "IAH"]
+    _write_csv(str(tmp_path / "flights.csv"), schemas.WORKING_COLUMNS, [row, row])
+    _write_csv(str(tmp_path / "weather.csv"), schemas.WEATHER_COLUMNS, [["2013", "1", "1", *"12345"]])
+    tables = str(tmp_path / "tables")
+    found = staging.import_csv_inputs(spark, str(tmp_path), tables, multi_line=True)
+    assert [(r.carrier, r.flight_id) for r in found.collect()] == [("U\nA", None)] * 2
+    for job in (jobs.dedupe_flights, upserts.incremental_flight_upsert):
+        with pytest.raises(ValueError, match="flight_id, loaded_at"):
+            job(spark, tables)
+
+
 def test_jobs_over_versions_need_their_key_columns(spark, tmp_path):
     fx.flights(spark, fx.WORKED_FLIGHTS).drop("flight_id").write.parquet(str(tmp_path / "flights.parquet"))
     with pytest.raises(ValueError, match="flight_id"):
