@@ -11,7 +11,7 @@ jobs load it rather than refit.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.functions import clock_hour, delay_class, is_present
@@ -128,12 +128,9 @@ def score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARRIVAL_FEATURES = ["month", "dep_delay", "sched_hour", "distance", *WEATHER_READINGS]
 
 
-def arrival_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose arrival bucket can be forecast from what is known at departure,
-    split 80/20 and written as a stage.
-
-    Rows need exactly one weather row for their date and every feature present.
-    """
+def arrival_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose arrival bucket can be forecast from what is known at departure:
+    with exactly one weather row for their date and every feature present."""
     clean = inputs.clean_all_columns(spark, tables_dir)
     single = weather_rows_per_date(inputs.weather(spark, tables_dir)).filter(
         F.col("weather_rows") == 1).drop("weather_rows")
@@ -144,6 +141,12 @@ def arrival_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn(ml.LABEL, delay_class(F.col("arr_delay")))
     for c in ARRIVAL_FEATURES:
         rows = rows.filter(is_present(F.col(c).cast("double")))
+    return rows
+
+
+def arrival_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``arrival_rows`` split 80/20 and written as a stage."""
+    rows = arrival_rows(spark, tables_dir)
     split = exact_flag(rows, TEST_FRACTION, SEED, "split", "is_test", rounding="ceil")
     path = run_dir(spark, tables_dir, "stages", "arrival_split")
     write_stage(split.select(*ARRIVAL_FEATURES, ml.LABEL, "is_test"), path)
@@ -173,13 +176,37 @@ def saved_arrival_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return ml.load_model(path)
 
 
+def most_frequent_label(rows: DataFrame) -> int:
+    """The label that most rows have, the lower one of several."""
+    return rows.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL]
+
+
+def model_decay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model fitted on the first year forecasts each later month, next
+    to always naming that year's most frequent bucket."""
+    path = run_dir(spark, tables_dir, "stages", "arrival_rows")
+    write_stage(arrival_rows(spark, tables_dir).select("year", *ARRIVAL_FEATURES, ml.LABEL), path)
+    rows = read_stage(spark, path)
+    first_year = rows.agg(F.min("year")).first()[0]
+    train = rows.filter(F.col("year") == first_year)
+    scored = ml.score(ml.fit_classifier(train, ARRIVAL_FEATURES), rows.filter(F.col("year") > first_year),
+                      keep=["year", "month", ml.LABEL])
+
+    def share(hit: Column) -> Column:
+        return F.avg(hit.cast("double"))
+
+    return scored.groupBy("year", "month").agg(
+        F.count("*").alias("test_rows"), share(F.col("prediction") == F.col(ml.LABEL)).alias("accuracy"),
+        share(F.col(ml.LABEL) == most_frequent_label(train)).alias("baseline_accuracy"))
+
+
 def compare_arrival_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression and a random forest on the same split, next to always
     naming the most frequent bucket. The one with the best mean F1 is saved as
     ``models/selected_arrival_classifier``, overwriting."""
     split = arrival_split(spark, tables_dir)
     train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
-    frequent = train.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL]
+    frequent = most_frequent_label(train)
     models = {"logistic": ml.fit_classifier(train, ARRIVAL_FEATURES), "forest": ml.fit_forest(train, ARRIVAL_FEATURES)}
     scored = {"majority": test.select(ml.LABEL, F.lit(frequent).alias("prediction"))} | {
         name: ml.score(model, test, keep=[ml.LABEL]) for name, model in models.items()}

@@ -53,3 +53,10 @@ def test_model_comparison_selects_the_best(spark):
     assert list(found) == ["majority", "logistic", "forest"]
     assert found["majority"].macro_f1 <= 1 / 3 < min(found["logistic"].macro_f1, found["forest"].macro_f1)
     assert [r.model for r in found.values() if r.selected] == [max(found, key=lambda m: found[m].macro_f1)]
+
+
+def test_first_year_model_beats_the_frequent_bucket_later(spark):
+    found = modeling.model_decay_report(spark, data_dir("odd")).collect()
+    assert sorted((r.year, r.month) for r in found) == [(2024, month) for month in range(1, 13)]
+    rows = sum(r.test_rows for r in found)
+    assert sum(r.test_rows * r.accuracy for r in found) > sum(r.test_rows * r.baseline_accuracy for r in found) > rows / 3
