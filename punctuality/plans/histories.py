@@ -53,5 +53,5 @@ def period_delay_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_monthly_stats(spark: SparkSession, tables_dir: str, path: str | None = None,
                               stop_after: int | None = None) -> DataFrame:
     """The monthly delay report, kept current from each day's deliveries alone."""
-    report = MonthlyReport(spark, path or run_dir(spark, tables_dir, "monthly_report"))
+    report = MonthlyReport(spark, path or run_dir(spark, tables_dir, "monthly_delay_report"))
     return report.apply(inputs.keyed_flights(spark, tables_dir), stop_after)
