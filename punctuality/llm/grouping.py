@@ -1,24 +1,29 @@
-"""Groups of similar things found through shared keys.
+"""Groups of similar texts found through shared keys.
 
-Things that share a key are candidates. They are not all paired: each is first
-compared with a single one that has the key, so the number of comparisons
-follows the number of things. What a key holds together but the links found do
-not is then compared further.
+Texts that share a key are compared in sets of a bounded number of rows and
+bytes, each by one task at a time, which reports only as many links as hold a
+set's similar texts together. A key of more texts is first cut into several
+sets. Its best connected text is put into each, as that one joins most of them;
+sets of whatever still stands apart are then compared with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 from punctuality.llm.components import connected_components
 from punctuality.session import cut_lineage, work_dir
 
 MAX_BROADCAST_ROWS = 1_000_000
-SMALL_KEY = 8
-BLOCK_NODES = 256
+SET_ROWS, SET_BYTES = 256, 1 << 22
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_CELLS = 1 << 21
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -30,9 +35,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 def join_narrow(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join with a stored table of a few numbers per row, which is broadcast
-    when it has at most ``MAX_BROADCAST_ROWS`` rows."""
-    small = narrow.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(narrow) if small else narrow, on, how)
+    when it has at most ``MAX_BROADCAST_ROWS`` rows and items of lists."""
+    lists = [F.size(f.name) for f in narrow.schema if f.dataType.typeName() == "array"]
+    held = narrow.select(F.sum(sum(lists, F.lit(1)))).first()[0] or 0
+    return rows.join(F.broadcast(narrow) if held <= MAX_BROADCAST_ROWS else narrow, on, how)
 
 
 def pairs_with_first(keys: DataFrame) -> DataFrame:
@@ -45,92 +51,150 @@ def pairs_with_first(keys: DataFrame) -> DataFrame:
         .union(rest.select(F.col("node").alias("a"), "b").where("a != b")).distinct()
 
 
-def _pairs_with_centre(keys: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs of each node with the best connected node of its large keys.
+def common_items(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many items each two texts have in common, repeats counted.
+
+    ``items`` holds the 64-bit hashes of all texts' items one text after the
+    other, ``bounds`` where each begins and the last one ends.
+    """
+    n = len(bounds) - 1
+    text = np.repeat(np.arange(n), np.diff(bounds))
+    order = np.lexsort([text, items])
+    text, items = text[order], items[order]
+    at = np.arange(len(items))
+    new = np.ones(len(items), bool)
+    new[1:] = (items[1:] != items[:-1]) | (text[1:] != text[:-1])
+    repeat = at - np.maximum.accumulate(np.where(new, at, 0))
+    items = items + repeat.astype(np.uint64) * _STEP
+    order = np.argsort(items, kind="stable")
+    text, items = text[order], items[order]
+    change = np.ones(len(items) + 1, bool)
+    change[1:-1] = items[1:] != items[:-1]
+    several = ~(change[:-1] & change[1:])
+    text, column = text[several], np.cumsum(change[:-1][several]) - 1
+    common, width = np.zeros((n, n), np.float32), _CELLS // n
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        has = np.zeros((n, min(width, int(column[-1]) + 1 - low)), np.float32)
+        has[text[part], column[part] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def joined(near: np.ndarray, confirm: Callable[[int, int], bool] | None = None) -> np.ndarray:
+    """For each text the first one that it is linked with, directly or through
+    others. ``near`` tells which texts may be links and ``confirm`` whether two
+    of them are; it is only asked for texts not yet joined."""
+    root = np.full(len(near), -1)
+    for first in range(len(near)):
+        if root[first] >= 0:
+            continue
+        root[first], waiting = first, [first]
+        while waiting:
+            one = waiting.pop()
+            others = np.flatnonzero(near[one] & (root < 0))
+            if confirm:
+                others = np.array([x for x in others.tolist() if confirm(one, x)], np.int64)
+            root[others] = first
+            waiting.extend(others.tolist())
+    return root
+
+
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of ``set``, which come one after the other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        ids = batch.column("set").to_numpy()
+        if held and len(ids) and ids[0] != held[-1].column("set")[0].as_py():
+            yield pa.Table.from_batches(held)
+            held = []
+        edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist()]
+        for low, high in zip(edges, edges[1:]):
+            yield pa.Table.from_batches([*held, batch.slice(low, high - low)])
+            held = []
+        if len(ids):
+            held.append(batch.slice(edges[-1]))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links(sets: DataFrame, texts: DataFrame, roots: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that hold together what is similar within each of ``sets``."""
+    kind = texts.schema["node"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_sets(batches):
+            rows = rows.combine_chunks()
+            root = roots(rows.column("text").chunk(0))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            if len(linked):
+                nodes = rows.column("node").chunk(0)
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(root[linked]))], ["a", "b"])
+
+    dealt = stored(sets.select("nodes").distinct().select(F.xxhash64("nodes").alias("set"), F.explode("nodes").alias("node")))
+    return join_narrow(texts, dealt, "node").select("set", "node", "text") \
+        .repartition("set").sortWithinPartitions("set").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _blocks(rows: DataFrame, *by: str) -> DataFrame:
+    """The nodes of each group of ``rows`` in sorted lists of bounded size."""
+    sizes = cut_lineage(rows.groupBy(*by).agg(F.count("*").alias("n"), F.sum("size").alias("bytes")))
+    count = F.greatest(F.ceil(F.col("n") / SET_ROWS), F.ceil(F.col("bytes") / SET_BYTES), F.lit(1))
+    same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"sizes.{c}")) for c in by]
+    return rows.alias("rows").join(sizes.select(*by, count.alias("parts")).alias("sizes"), same) \
+        .groupBy(*[F.col(f"rows.{c}").alias(c) for c in by], F.expr("pmod(xxhash64(node), parts)").alias("block")) \
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+
+
+def _with_centre(large: DataFrame) -> DataFrame:
+    """Sets of each large key, all with the text that shares the most keys.
 
     Similar copies of one text differ from each other more than from the text
-    itself, which therefore shares the most keys and becomes the centre.
+    itself, which therefore becomes the centre.
     """
-    members = stored(join_narrow(keys, shared.where(F.col("n") > SMALL_KEY).select("key", "n"), "key"))
-    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    centre = members.select("key", "node").join(weight, "node").groupBy("key") \
-        .agg(F.min(F.struct(-F.col("weight"), "node")).alias("centre")).select("key", F.col("centre.node").alias("b"))
-    return members.join(centre, "key").select(F.col("node").alias("a"), "b")
-
-
-def _pairs_between(keys: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but belong to different groups: all such
-    pairs of a small key, and every node with one other node of a large key."""
-    found = join_narrow(keys, shared.select("key", "n"), "key") \
-        .join(groups.withColumnRenamed("component", "of"), "node", "left") \
-        .select("key", "n", "node", F.coalesce("of", "node").alias("of"))
-    split = found.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high"),
-                                     F.min(F.struct(F.xxhash64("key", "node"), "node", "of")).alias("some")) \
-        .where("low != high").select("key", F.col("some.node").alias("b"), F.col("some.of").alias("other"))
-    split = cut_lineage(split)
-    found = cut_lineage(join_narrow(found, split.select("key"), "key"))
-    small = found.where(F.col("n") <= SMALL_KEY)
-    return small.join(small.select("key", F.col("node").alias("b"), F.col("of").alias("other")), "key") \
-        .union(found.where(F.col("n") > SMALL_KEY).join(split, "key")) \
-        .where("of != other").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-
-
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` after more links between their nodes or others."""
-    if links.isEmpty():
-        return groups
-    return cut_lineage(connected_components(
-        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links.select("a", "b"))))
+    weight = large.groupBy("node").agg(F.sum("n").alias("weight"))
+    centre = large.select("key", "node").join(weight, "node").groupBy("key") \
+        .agg(F.min(F.struct(-F.col("weight"), "node")).alias("centre")).select("key", "centre.node")
+    return _blocks(large, "key").join(centre, "key") \
+        .select(F.array_sort(F.array_union("nodes", F.array("node"))).alias("nodes"))
 
 
-def _pairs_across(keys: DataFrame, shared: DataFrame, groups: DataFrame,
-                  possible: Callable[[Column, Column], Column] | None) -> DataFrame:
-    """All pairs of nodes that share a key but belong to different groups.
+def _between(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets in which all nodes of a large key meet that belong to different groups.
 
-    A group's nodes in a key are dealt into blocks of about ``BLOCK_NODES``,
-    and blocks of different groups meet, so nodes of one group are not paired
-    and a large key is spread over many rows.
+    Groups that fill a set have sets of their own, which need not meet.
     """
-    found = join_narrow(keys, shared.select("key"), "key") \
-        .join(groups.withColumnRenamed("component", "of"), "node", "left") \
-        .withColumn("of", F.coalesce("of", "node"))
-    sizes = cut_lineage(found.groupBy("key", "of").agg(F.count("*").alias("n")))
-    split = cut_lineage(sizes.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.max("n").alias("n"))
-                        .where("low != high").select("key", "n"))
-    mark = F.col("mark") if possible else F.lit(0).alias("mark")
-    blocks = cut_lineage(join_narrow(found, split, "key")
-                         .groupBy("key", "of", F.expr(f"pmod(xxhash64(node), ceil(n / {BLOCK_NODES}))").alias("block"))
-                         .agg(F.collect_list(F.struct("node", mark)).alias("nodes")))
-    met = blocks.join(blocks.select("key", F.col("of").alias("other"), F.col("nodes").alias("others")), "key") \
-        .where("of > other").select(F.explode("nodes").alias("x"), "others")
-    if possible:
-        met = met.select("x", F.filter("others", lambda y: possible(F.col("x.mark"), y["mark"])).alias("others"))
-    return met.select(F.col("x.node").alias("x"), F.explode("others.node").alias("y")) \
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-
-
-def linked_groups(keys: DataFrame, similar: Callable[[DataFrame], DataFrame],
-                  possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    found = cut_lineage(large.join(groups, "node", "left").select(
+        "key", "node", "size", F.coalesce("component", "node").alias("of")))
+    sizes = found.groupBy("key", "of").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("key").agg(F.count("*").alias("groups")).where("groups > 1")
+    parts = cut_lineage(sizes.join(split, "key").select("key", "of", F.when(F.col("n") >= SET_ROWS, F.col("of")).alias("own")))
+    blocks = cut_lineage(_blocks(found.join(parts, ["key", "of"]), "key", "own"))
+    others = blocks.select("key", F.col("own").alias("own_b"), F.col("block").alias("block_b"), F.col("nodes").alias("nodes_b"))
+    order = F.struct("own", "block") <= F.struct("own_b", "block_b")
+    return blocks.join(others, "key").where(order & (F.col("own").isNull() | ~F.col("own").eqNullSafe(F.col("own_b")))) \
+        .select(F.array_sort(F.array_union("nodes", "nodes_b")).alias("nodes"))
+
+
+def linked_groups(keys: DataFrame, texts: DataFrame, roots: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
-    ``keys`` is a stored table of distinct ``(key, node)``; ``similar`` keeps
-    the pairs ``(a, b)`` that are links. The groups are those of comparing all
-    nodes that share a key. Nodes are first compared with the centre of each
-    large key, then with one node of another group, which joins most of them;
-    whatever shares a key and still stands apart is then compared in full.
-    ``possible`` tells from the column ``mark`` of two nodes in ``keys`` whether
-    they can be a link at all.
+    ``keys`` is a stored table of distinct ``(key, node, size)``, with the bytes
+    of the node's text, and ``texts`` holds ``(node, text)``. ``roots`` gives for
+    each of some texts the first one that it is linked with, as ``joined`` does.
+    The groups are those of comparing all nodes that share a key.
     """
-    shared = cut_lineage(keys.groupBy("key").agg(F.max("node").alias("a"), F.min("node").alias("b"),
-                                                 F.count("*").alias("n")).where("a != b"))
-    small = join_narrow(keys, shared.where((F.col("n") > 2) & (F.col("n") <= SMALL_KEY)).select("key", "b"), "key")
-    first = shared.where("n = 2").select("a", "b").union(small.select(F.col("node").alias("a"), "b")) \
-        .union(_pairs_with_centre(keys, shared)).where("a != b") \
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    first = cut_lineage(first)
-    links = cut_lineage(similar(first))
+    shared = cut_lineage(keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1"))
+    members = stored(join_narrow(keys, shared, "key"))
+    fits = (F.col("n") <= SET_ROWS) & ((F.col("bytes") <= SET_BYTES) | (F.col("n") == 2))
+    sets = members.where(fits).groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
+    large = members.where(~fits)
+    if large.isEmpty():
+        return cut_lineage(connected_components(_links(sets, texts, roots)))
+    links = cut_lineage(_links(sets.union(_with_centre(large)), texts, roots))
     groups = cut_lineage(connected_components(links))
-    second = cut_lineage(_pairs_between(keys, shared, groups).join(first, ["a", "b"], "left_anti"))
-    groups = _joined(groups, cut_lineage(similar(second)))
-    rest = cut_lineage(_pairs_across(keys, shared, groups, possible).join(first.union(second), ["a", "b"], "left_anti"))
-    return groups if rest.isEmpty() else _joined(groups, cut_lineage(similar(rest)))
+    more = cut_lineage(_links(_between(large, groups), texts, roots))
+    if more.isEmpty():
+        return groups
+    return cut_lineage(connected_components(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))

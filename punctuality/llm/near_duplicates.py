@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from punctuality.llm.grouping import join_narrow, linked_groups, stored
+from punctuality.llm.grouping import common_items, join_narrow, joined, linked_groups, stored
 from punctuality.llm.words import mix, multisets, shingles, slices
 
 BANDS, ROWS = 20, 4
@@ -72,19 +72,12 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64)
 
 
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Multiset Jaccard similarity of the shingles of texts, row by row; 0 if
-    either text has no words."""
-    shift, keys, counts = np.uint64(48), [], []
-    for texts in (left, right):
-        text, item, count = multisets(*shingles(texts, SHINGLE))
-        keys.append((text.astype(np.uint64) << shift) | item)
-        counts.append(count)
-    _, a, b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    rows = len(left)
-    both = np.bincount((keys[0][a] >> shift).astype(int), np.minimum(counts[0][a], counts[1][b]), rows)
-    total = sum(np.bincount((k >> shift).astype(int), c, rows) for k, c in zip(keys, counts))
-    return both / np.maximum(total - both, 1)
+def similarities(texts: pa.Array) -> np.ndarray:
+    """Multiset Jaccard similarity of the shingles of each two texts; 0 if both
+    have no words."""
+    items, bounds = shingles(texts, SHINGLE)
+    common, size = common_items(items, bounds), np.diff(bounds)
+    return common / np.maximum(size[:, None] + size - common, 1)
 
 
 def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +87,8 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = band_keys(signatures(*multisets(hashes, bounds), part.num_rows))
             offsets = np.concatenate([[0], np.cumsum(np.where(np.diff(bounds) > 0, BANDS, 0))])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[np.diff(bounds) > 0].ravel()))
-            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("digest"), lists],
-                                             ["node", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("node", "digest", "size")), lists],
+                                             ["node", "digest", "size", "bands"])
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -110,27 +103,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, id_col: str
     texts = docs.select(F.col(id_col).alias("node"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     digest = F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
     kind = texts.schema["node"].dataType.simpleString()
-    first = texts.select("node", digest).groupBy("digest").agg(F.min("node").alias("first"))
-    members = stored(texts.select("node", digest, "text")
-                     .mapInArrow(_with_bands, f"node {kind}, digest binary, bands array<long>")
-                     .join(first, "digest")
-                     .select("node", "first", F.when(F.col("node") == F.col("first"), F.col("bands")).alias("bands")))
-    keys = members.select(F.explode("bands").alias("key"), "node")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        later = join_narrow(texts.select(F.col("node").alias("a"), "text"), pairs, "a")
-        earlier = join_narrow(texts.select(F.col("node").alias("b"), F.col("text").alias("other")),
-                              pairs.select("b").distinct(), "b")
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch, "text", "other"):
-                    near = similarities(part.column("text"), part.column("other")) >= similarity
-                    yield part.select(["a", "b"]).filter(pa.array(near))
-
-        return later.join(earlier, "b").select("a", "b", "text", "other") \
-            .mapInArrow(verify, f"a {kind}, b {kind}").distinct()
-
-    groups = linked_groups(keys, similar)
+    first = stored(texts.select("node", digest).groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("digest", "first"))
+    size = F.octet_length("text").alias("size")
+    signed = texts.select("node", digest, "text", size) \
+        .mapInArrow(_with_bands, f"node {kind}, digest binary, size int, bands array<long>")
+    members = stored(join_narrow(signed, first, "digest", "left").withColumn("first", F.coalesce("first", "node"))
+                     .select("node", "first", "size", F.when(F.col("node") == F.col("first"), F.col("bands")).alias("bands")))
+    keys = members.select(F.explode("bands").alias("key"), "node", "size")
+    groups = linked_groups(keys, texts, lambda some: joined(similarities(some) >= similarity))
     return members.select(F.col("node").alias(id_col), F.col("first").alias("node")).join(groups, "node", "left") \
         .select(id_col, F.coalesce("component", "node").alias("group_id"))
