@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from punctuality.llm.components import connected_components
@@ -21,6 +22,7 @@ from punctuality.session import cut_lineage, work_dir
 
 MAX_BROADCAST_ROWS = 1_000_000
 SET_ROWS, SET_BYTES = 256, 1 << 22
+JOINT_ROWS, JOINT_BYTES = 64, 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CELLS = 1 << 21
@@ -100,35 +102,37 @@ def joined(near: np.ndarray, confirm: Callable[[int, int], bool] | None = None)
     return root
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each value of ``set``, which come one after the other."""
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of whole sets, which come one after the other; small sets together."""
     held: list[pa.RecordBatch] = []
+    rows = size = 0
+    last = None
     for batch in batches:
         ids = batch.column("set").to_numpy()
-        if held and len(ids) and ids[0] != held[-1].column("set")[0].as_py():
-            yield pa.Table.from_batches(held)
-            held = []
-        edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist()]
-        for low, high in zip(edges, edges[1:]):
-            yield pa.Table.from_batches([*held, batch.slice(low, high - low)])
-            held = []
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)])
+        low = 0
+        for edge in np.flatnonzero(np.concatenate([ids[:1] != last, ids[1:] != ids[:-1]])).tolist():
+            if rows + edge - low >= JOINT_ROWS or size + ends[edge] - ends[low] >= JOINT_BYTES:
+                yield pa.concat_batches([*held, batch.slice(low, edge - low)])
+                held, rows, size, low = [], 0, 0, edge
         if len(ids):
-            held.append(batch.slice(edges[-1]))
+            held.append(batch.slice(low))
+            rows, size, last = rows + len(ids) - low, size + ends[-1] - ends[low], ids[-1]
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.concat_batches(held)
 
 
-def _links(sets: DataFrame, texts: DataFrame, roots: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def _links(sets: DataFrame, texts: DataFrame, roots: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
     """Links ``(a, b)`` that hold together what is similar within each of ``sets``."""
     kind = texts.schema["node"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_sets(batches):
-            rows = rows.combine_chunks()
-            root = roots(rows.column("text").chunk(0))
+            of = rows.column("set").to_numpy()
+            root = roots(rows.column("text"), of[:, None] == of)
             linked = np.flatnonzero(root != np.arange(len(root)))
             if len(linked):
-                nodes = rows.column("node").chunk(0)
+                nodes = rows.column("node")
                 yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(root[linked]))], ["a", "b"])
 
     dealt = stored(sets.select("nodes").distinct().select(F.xxhash64("nodes").alias("set"), F.explode("nodes").alias("node")))
@@ -176,12 +180,13 @@ def _between(large: DataFrame, groups: DataFrame) -> DataFrame:
         .select(F.array_sort(F.array_union("nodes", "nodes_b")).alias("nodes"))
 
 
-def linked_groups(keys: DataFrame, texts: DataFrame, roots: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def linked_groups(keys: DataFrame, texts: DataFrame, roots: Callable[[pa.Array, np.ndarray], np.ndarray]) -> DataFrame:
     """``(node, component)`` of all nodes that are linked to another one.
 
     ``keys`` is a stored table of distinct ``(key, node, size)``, with the bytes
-    of the node's text, and ``texts`` holds ``(node, text)``. ``roots`` gives for
-    each of some texts the first one that it is linked with, as ``joined`` does.
+    of the node's text, and ``texts`` holds ``(node, text)``. ``roots`` gets
+    some texts and a matrix that tells which of them to compare; it gives for each
+    text the first one that it is linked with, as ``joined`` does.
     The groups are those of comparing all nodes that share a key.
     """
     shared = cut_lineage(keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1"))

@@ -113,17 +113,18 @@ def edit_similar(a: Sequence, b: Sequence, similarity: float) -> bool:
     return False
 
 
-def similar_lines(lines: pa.Array, similarity: float) -> np.ndarray:
+def similar_lines(lines: pa.Array, met: np.ndarray, similarity: float) -> np.ndarray:
     """For each line, all of which have words, the first one it is linked with.
 
-    Only lines with enough words and word pairs in common are aligned: an
-    insertion or deletion costs at most half a word and one and a half pairs.
+    ``met`` tells which lines to compare. Only lines with enough words and word
+    pairs in common are aligned: an insertion or deletion costs at most half a
+    word and one and a half pairs.
     """
     words, _, _, first, last, _ = _lines(lines)
     size, bounds = last - first, np.append(first, last[-1])
     both = size[:, None] + size
     limit = np.floor((1 - similarity) * both + 1e-9)
-    near = 2 * common_items(words, bounds) >= both - limit
+    near = met & (2 * common_items(words, bounds) >= both - limit)
     if near.sum() > len(near):
         near &= 2 * common_items(_word_pairs(words, first, last), bounds) >= both - 3 * limit
 
@@ -180,7 +181,7 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_
     signed = stored(join_narrow(texts, firsts, "doc").select("text", "numbers")
                     .mapInArrow(sign_lines, "node long, text string, bands array<long>"))
     keys = signed.select(F.explode("bands").alias("key"), "node", F.octet_length("text").alias("size"))
-    groups = linked_groups(keys, signed.select("node", "text"), lambda some: similar_lines(some, similarity)) \
+    groups = linked_groups(keys, signed.select("node", "text"), lambda some, met: similar_lines(some, met, similarity)) \
         .withColumnRenamed("node", "line")
     repeated = stored(distinct.join(groups, "line", "left").where("n > 1 or component is not null")
                       .select("line", "first", F.coalesce("component", "line").alias("component")))

@@ -111,6 +111,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, id_col: str
     members = stored(join_narrow(signed, first, "digest", "left").withColumn("first", F.coalesce("first", "node"))
                      .select("node", "first", "size", F.when(F.col("node") == F.col("first"), F.col("bands")).alias("bands")))
     keys = members.select(F.explode("bands").alias("key"), "node", "size")
-    groups = linked_groups(keys, texts, lambda some: joined(similarities(some) >= similarity))
+    groups = linked_groups(keys, texts, lambda some, met: joined(met & (similarities(some) >= similarity)))
     return members.select(F.col("node").alias(id_col), F.col("first").alias("node")).join(groups, "node", "left") \
         .select(id_col, F.coalesce("component", "node").alias("group_id"))
