@@ -132,7 +132,16 @@ def similar_lines(lines: pa.Array, met: np.ndarray, similarity: float) -> np.nda
     def listed(line: int) -> list[int]:
         return words[first[line]:last[line]].tolist()
 
-    return joined(near, lambda a, b: edit_similar(listed(a), listed(b), similarity))
+    def linked(a: int, b: int) -> bool:
+        """Whether replacing words in place or one stretch is cheap enough, or else the best alignment."""
+        least = min(size[a], size[b])
+        ahead = np.flatnonzero(words[first[a]:first[a] + least] != words[first[b]:first[b] + least])
+        behind = np.flatnonzero(words[last[a] - least:last[a]] != words[last[b] - least:last[b]])
+        spared = min(least, (ahead[0] if len(ahead) else least) + (least - 1 - behind[-1] if len(behind) else least))
+        in_place = 2 * min(len(ahead), len(behind)) + abs(size[a] - size[b])
+        return min(in_place, both[a, b] - 2 * spared) <= limit[a, b] or edit_similar(listed(a), listed(b), similarity)
+
+    return joined(near, linked)
 
 
 def dedupe_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = MIN_WORDS, id_col: str = "doc_id",
