@@ -29,6 +29,7 @@ def busy(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     staging.load_fact_flights,
     modeling.train_delay_model,
+    staging.fact_monthly_stats,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
