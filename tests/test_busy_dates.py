@@ -30,6 +30,7 @@ def busy(spark, tmp_path_factory):
     staging.load_fact_flights,
     modeling.train_delay_model,
     staging.fact_monthly_stats,
+    modeling.model_feature_importance,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
