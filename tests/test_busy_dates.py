@@ -31,6 +31,7 @@ def busy(spark, tmp_path_factory):
     modeling.train_delay_model,
     staging.fact_monthly_stats,
     modeling.model_feature_importance,
+    modeling.score_flights,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
