@@ -32,6 +32,7 @@ def busy(spark, tmp_path_factory):
     staging.fact_monthly_stats,
     modeling.model_feature_importance,
     modeling.score_flights,
+    modeling.prediction_probability_histogram,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
