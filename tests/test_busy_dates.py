@@ -33,6 +33,7 @@ def busy(spark, tmp_path_factory):
     modeling.model_feature_importance,
     modeling.score_flights,
     modeling.prediction_probability_histogram,
+    staging.fact_table_query,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
