@@ -34,6 +34,7 @@ def busy(spark, tmp_path_factory):
     modeling.score_flights,
     modeling.prediction_probability_histogram,
     staging.fact_table_query,
+    cache.publish_delay_counts,
 ])
 def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     job(spark, busy).collect()
