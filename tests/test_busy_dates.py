@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     assert pairing.count_copies(merged) == 2 * (FLIGHTS // 10) ** 2
 
 
+def test_daily_run_stages_few_rows(spark, busy):
+    def no_store():
+        raise ConnectionError("no store")
+
+    # The run stops at the publish, so its staging folder is still there.
+    with pytest.raises(Exception, match="no store"):
+        daily_run.daily_delay_run(spark, busy, run_date=date(2025, 1, 1), client_factory=no_store)
+    merged = spark.read.parquet(run_dir(spark, busy, "daily", "2025-01-01", "staging", "merged"))
+    assert merged.count() <= 10 * 10 * 2
+
+
 def test_drawn_copies_are_exact_and_even(spark):
     counted = spark.range(1000).select("id", (F.col("id") % 7 + 1).alias("copies"))
     drawn, n, k = draw_copies(counted, "copies", 0.1, 42, "fact")
