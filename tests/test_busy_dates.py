@@ -45,6 +45,11 @@ def test_stage_of_pairs_grows_with_distinct_delays(spark, busy, job):
     assert pairing.count_copies(merged) == 2 * (FLIGHTS // 10) ** 2
 
 
+def test_merged_rows_are_whole_and_stored_once(spark, busy):
+    assert staging.merge_delays(spark, busy).count() == 2 * FLIGHTS ** 2
+    assert spark.read.parquet(run_dir(spark, busy, "stages", "merged_all")).count() <= 10 * 10 * 2
+
+
 def test_daily_run_stages_few_rows(spark, busy):
     def no_store():
         raise ConnectionError("no store")
