@@ -1,8 +1,9 @@
 """Live alerts for planned legs that have not reported their departure in time.
 
-Every leg has a state of its own: its plan, its departure if one was reported,
-and a timer in event time. The timer goes off once the watermark shows that no
-report from before the deadline can still arrive.
+The state has each open leg's plan and its departure, if one was reported. A leg
+is decided once the watermark shows that no report from before its deadline can
+still arrive. Legs are dealt over many groups that keep their state together, as
+a call into Python for each leg would take most of the time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ ALLOWED_MINUTES = 120
 LATENESS = "1 hour"
 # How long a departure without a plan is remembered.
 ORPHAN_MINUTES = 2 * 24 * 60
+# Groups of legs, each with one state and one timer.
+GROUPS = 2048
 
 
 def read_events(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -36,30 +39,40 @@ def overdue_departures(events: DataFrame, allowed_minutes: int = ALLOWED_MINUTES
     after schedule. Events may come in any order, up to an hour late, and repeat."""
     allowed = allowed_minutes * 60_000
 
+    def deadline(scheduled: int | None, departed: int | None) -> int:
+        return scheduled + allowed if scheduled is not None else departed + ORPHAN_MINUTES * 60_000
+
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        origin, scheduled, departed = state.get if state.exists else (None, None, None)
-        if state.hasTimedOut:
-            state.remove()
-            if scheduled is not None and (departed is None or departed > scheduled + allowed):
-                yield pd.DataFrame({"leg_id": [key[0]], "origin": [origin], "scheduled": [scheduled]})
-            return
-        for batch in batches:
-            for kind, at, airport, planned in zip(batch["kind"], batch["at"], batch["origin"], batch["scheduled"]):
+        legs = {leg: rest for leg, *rest in zip(*state.get)} if state.exists else {}
+        for batch in () if state.hasTimedOut else batches:
+            for leg, kind, at, airport, planned in zip(*(batch[c] for c in ("leg", "kind", "at", "origin", "scheduled"))):
+                origin, scheduled, departed = legs.get(leg, (None, None, None))
                 if kind == PLAN:
-                    origin, scheduled = airport, int(planned)
+                    legs[leg] = airport, int(planned), departed
                 elif kind == DEPARTURE:
-                    departed = int(at) if departed is None else min(departed, int(at))
-        if scheduled is not None or departed is not None:
-            due = scheduled + allowed if scheduled is not None else departed + ORPHAN_MINUTES * 60_000
-            state.update((origin, scheduled, departed))
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+                    legs[leg] = origin, scheduled, int(at) if departed is None else min(departed, int(at))
+        now = state.getCurrentWatermarkMs()
+        due = {leg: deadline(scheduled, departed) for leg, (_, scheduled, departed) in legs.items()}
+        decided = [(leg, *legs.pop(leg)) for leg, end in due.items() if end < now]
+        if legs:
+            state.update(tuple(map(list, zip(*((leg, *rest) for leg, rest in legs.items())))))
+            state.setTimeoutTimestamp(max(min(due[leg] for leg in legs), now + 1))
+        elif state.exists:
+            state.remove()
+        overdue = [(leg, origin, scheduled) for leg, origin, scheduled, departed in decided
+                   if scheduled is not None and (departed is None or departed > scheduled + allowed)]
+        if overdue:
+            yield pd.DataFrame(overdue, columns=["leg", "origin", "scheduled"])
 
     found = events.withWatermark("event_at", LATENESS).select(
-        "kind", "leg_id", "origin", "event_at", F.unix_millis("event_at").alias("at"),
+        F.pmod(F.xxhash64("leg_id"), F.lit(GROUPS)).alias("legs"), F.col("leg_id").cast("string").alias("leg"),
+        "kind", "origin", "event_at", F.unix_millis("event_at").alias("at"),
         F.unix_millis("sched_dep_at").alias("scheduled")) \
-        .groupBy("leg_id").applyInPandasWithState(
-            follow, "leg_id bigint, origin string, scheduled bigint", "origin string, scheduled bigint, departed bigint",
-            "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("legs").applyInPandasWithState(
+            follow, "leg string, origin string, scheduled bigint",
+            "leg array<string>, origin array<string>, scheduled array<bigint>, departed array<bigint>",
+            "append", GroupStateTimeout.EventTimeTimeout) \
+        .withColumn("leg_id", F.col("leg").cast("bigint"))
     return found.select("leg_id", F.upper(F.trim("origin")).alias("origin"), F.timestamp_millis("scheduled").alias("sched_dep_at"),
                         F.timestamp_millis(F.col("scheduled") + allowed).alias("overdue_at"))
 

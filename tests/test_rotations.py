@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from punctuality.operators.timelines import with_next, with_running_total
 from punctuality.plans import modeling
 from punctuality.streaming import read_events, start_overdue_departures
+from punctuality.streaming.departures import GROUPS
 from tests.conftest import data_dir
 
 
@@ -48,6 +49,16 @@ def test_overdue_alerts_with_late_and_repeated_events(spark, tmp_path):
     assert alerts == [[], [], [(3, "ABC", due), (4, "ABC", due)], [(3, "ABC", due), (4, "ABC", due)]]
 
 
+def test_open_legs_share_few_states(spark, tmp_path):
+    noon = datetime(2024, 6, 1, 12)
+    plans = spark.range(6000).selectExpr("'plan' AS kind", f"timestamp'{noon - timedelta(days=1)}' AS event_at", "id AS leg_id",
+                                         "'ABC' AS origin", f"timestamp'{noon}' AS sched_dep_at")
+    plans.write.parquet(str(tmp_path / "landing/0"))
+    query = start_overdue_departures(read_events(spark, str(tmp_path / "landing")), str(tmp_path / "alerts"), str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= GROUPS
+
+
 def test_model_comparison_selects_the_best(spark):
     found = {r.model: r for r in modeling.compare_arrival_models(spark, data_dir("odd")).collect()}
     assert list(found) == ["majority", "logistic", "forest"]
