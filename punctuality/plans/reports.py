@@ -8,6 +8,8 @@ each clean row once.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,15 +170,15 @@ def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_flights(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Rows breaking each feed rule.
 
-    One pass over the feed writes every row with the rules it breaks,
-    partitioned into ``status=quarantine`` and ``status=passed``; the rule
-    counts then come from the (small) quarantine part alone."""
+    Every row is written with the rules it breaks, to ``status=quarantine`` or
+    ``status=passed``. Each part has a write of its own, since one write of both
+    would first sort a task's rows by status in memory. The rule counts then come
+    from the (small) quarantine part alone."""
     path = path or run_dir(spark, tables_dir, "validated")
     checked = cleaning.with_broken_rules(inputs.flights(spark, tables_dir))
-    status = F.when(F.size("broken_rules") > 0, F.lit("quarantine")).otherwise(F.lit("passed"))
-    checked = checked.withColumn("status", status)
-    write_stage(checked, path, partition_by=["status"])
-    stored = spark.read.schema(checked.schema).parquet(path)
+    for status, part in (("quarantine", F.size("broken_rules") > 0), ("passed", F.size("broken_rules") == 0)):
+        write_stage(checked.filter(part), posixpath.join(path, f"status={status}"))
+    stored = spark.read.schema(cleaning.CHECKED).parquet(path)
     broken = (stored.filter(F.col("status") == "quarantine")
               .select(F.explode("broken_rules").alias("rule"))
               .groupBy("rule").agg(F.count(F.lit(1)).alias("failed_rows")))
