@@ -50,6 +50,14 @@ def test_merged_rows_are_whole_and_stored_once(spark, busy):
     assert spark.read.parquet(run_dir(spark, busy, "stages", "merged_all")).count() <= 10 * 10 * 2
 
 
+@pytest.mark.parametrize("job", [staging.fact_monthly_stats])
+def test_fact_table_stores_each_distinct_pair_once(spark, busy, job):
+    job(spark, busy).collect()
+    table = staging.fact_table(spark, busy)
+    assert spark.table(table).count() == round(0.1 * 2 * (FLIGHTS // 10) ** 2)
+    assert spark.read.parquet(run_dir(spark, busy, "warehouse", "fact_flights")).count() <= 10 * 10 * 2
+
+
 def test_daily_run_stages_few_rows(spark, busy):
     def no_store():
         raise ConnectionError("no store")
