@@ -50,7 +50,7 @@ def test_merged_rows_are_whole_and_stored_once(spark, busy):
     assert spark.read.parquet(run_dir(spark, busy, "stages", "merged_all")).count() <= 10 * 10 * 2
 
 
-@pytest.mark.parametrize("job", [staging.fact_monthly_stats, staging.fact_table_query])
+@pytest.mark.parametrize("job", [staging.fact_monthly_stats, staging.fact_table_query, cache.publish_delay_counts])
 def test_fact_table_stores_each_distinct_pair_once(spark, busy, job):
     job(spark, busy).collect()
     table = staging.fact_table(spark, busy)
