@@ -67,6 +67,7 @@ def test_daily_run_stages_few_rows(spark, busy):
         daily_run.daily_delay_run(spark, busy, run_date=date(2025, 1, 1), client_factory=no_store)
     merged = spark.read.parquet(run_dir(spark, busy, "daily", "2025-01-01", "staging", "merged"))
     assert merged.count() <= 10 * 10 * 2
+    assert spark.read.parquet(run_dir(spark, busy, "daily", "2025-01-01", "warehouse", "fact_flights")).count() <= 10 * 10 * 2
 
 
 def test_drawn_copies_are_exact_and_even(spark):
