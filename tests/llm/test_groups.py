@@ -191,3 +191,45 @@ def test_every_common_run_of_fifty_words_shares_a_key(prose):
                           f"{prose(seed + 300, 60 - seed)} {shared} {prose(seed + 400, 80)}"])
         text, key = passage_dedup.paragraph_keys(texts)
         assert set(key[text == 0]) & set(key[text == 1])
+
+
+def test_passage_is_found_past_a_document_that_has_part_of_it(documents, prose):
+    """The first document shares 28 words with the others, which share 52."""
+    shared = prose(50, 52)
+    texts = [f"{prose(1, 60)} {' '.join(shared.split()[12:40])} {prose(2, 60)}",
+             f"{prose(3, 60)} {shared} {prose(4, 60)}", f"{prose(5, 60)} {shared} {prose(6, 60)}"]
+    found = passage_dedup.repeated_passages(documents(*texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.removed, r.group_id) for r in found] == [(1, False, 1), (2, True, 1)]
+
+
+def test_passages_with_a_changed_word_share_a_key(prose):
+    for place in range(50):
+        words = prose(place, 50).split()
+        changed = [*words[:place], "changed", *words[place + 1:]]
+        text, key = passage_dedup.paragraph_keys(pa.array([
+            f"{prose(place + 100, 30)} {' '.join(words)} {prose(place + 200, 30)}",
+            f"{prose(place + 300, 40)} {' '.join(changed)} {prose(place + 400, 20)}"]))
+        assert set(key[text == 0]) & set(key[text == 1])
+
+
+def test_passages_link_what_comparing_all_pairs_links(documents, prose, monkeypatch):
+    """Edited copies of a passage in otherwise different documents, in blocks of about 8."""
+    monkeypatch.setattr(passage_dedup, "BLOCK", 8)
+    draw = random.Random(4)
+    passages = [prose(1, 56), prose(2, 70)]
+    texts = [f"{prose(100 + n, 40)} {edited(passages[n % 2], draw.randint(0, 3), draw)} {prose(200 + n, 40)}" for n in range(40)]
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    def repeats(a, b):
+        shared = [x in set(b) for x in a]
+        common = [sum(shared[i:i + 46]) for i in range(len(shared) - 45)]
+        return any(c >= 0.8 * (92 - c) for c in common)
+
+    items = [shingles(text) for text in texts]
+    links = [(a, b) for a, b in combinations(range(40), 2) if repeats(items[a], items[b]) or repeats(items[b], items[a])]
+    expected = groups_of(links, range(40))
+    found = {r.doc_id: r.group_id for r in passage_dedup.repeated_passages(documents(*texts)).collect()}
+    assert found == {n: expected[n] for n in {x for link in links for x in link}}
