@@ -3,11 +3,12 @@
 from punctuality.sources.tables import (
     read_flights, read_metric_cache, read_table, read_weather, table_path)
 from punctuality.sources.stages import read_stage, write_stage
-from punctuality.sources.warehouse import append_table, load_counted_table, load_table, query_table
+from punctuality.sources.warehouse import (
+    append_table, load_counted_table, load_table, query_table, read_counted_table)
 from punctuality.sources.export import export_csv
 
 __all__ = [
-    "append_table", "export_csv", "load_counted_table", "load_table", "query_table", "read_flights",
-    "read_metric_cache", "read_stage", "read_table", "read_weather",
+    "append_table", "export_csv", "load_counted_table", "load_table", "query_table", "read_counted_table",
+    "read_flights", "read_metric_cache", "read_stage", "read_table", "read_weather",
     "table_path", "write_stage",
 ]

@@ -11,6 +11,7 @@ from punctuality.operators import pairing
 from punctuality.operators.sampling import draw_copies
 from punctuality.plans import cache, daily_run, modeling, staging
 from punctuality.plans.runs import run_dir
+from punctuality.sources import load_counted_table, load_table
 from tests import fixtures as fx
 
 FLIGHTS = 3000
@@ -58,6 +59,24 @@ def test_fact_table_stores_each_distinct_pair_once(spark, busy, job):
     assert spark.read.parquet(run_dir(spark, busy, "warehouse", "fact_flights")).count() <= 10 * 10 * 2
 
 
+@pytest.fixture(scope="module")
+def huge(spark, busy, tmp_path_factory):
+    # A made-up fact table whose copies could never be written out.
+    row = (2013, 1, 1, -5.0, "early", 2.0, "on_time", 10.0, 5.0, 50.0, 0.0, 9.0, -3.0, "early", 10 ** 15)
+    rows = spark.createDataFrame([row, (*row[:-3], -6.0, "early", 2 * 10 ** 15)],
+                                 spark.table(staging.loaded_fact_table(spark, busy)).schema.add(staging.DRAWN, "long"))
+    return load_counted_table(rows, "fact_huge", staging.DRAWN, str(tmp_path_factory.mktemp("huge") / "fact"))
+
+
+def test_category_counts_write_no_copies_out(spark, huge):
+    assert [tuple(r) for r in staging.fact_category_counts(spark, huge).collect()] == [("early", 3 * 10 ** 15)]
+
+
+def test_plain_table_counts_each_row_once(spark, huge):
+    plain = load_table(spark.table(f"{huge}_distinct").drop(staging.DRAWN), "fact_plain")
+    assert [tuple(r) for r in staging.fact_category_counts(spark, plain).collect()] == [("early", 2)]
+
+
 def test_daily_run_stages_few_rows(spark, busy):
     def no_store():
         raise ConnectionError("no store")
