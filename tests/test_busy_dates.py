@@ -78,6 +78,10 @@ def test_published_counts_write_no_copies_out(spark, busy, huge, monkeypatch):
     assert published.filter("key = 'delay:early' AND field = 'count'").first().value == str(3 * 10 ** 15)
 
 
+def test_monthly_report_writes_no_copies_out(spark, huge):
+    assert [tuple(r) for r in staging.monthly_fact_report(spark, huge).collect()] == [(1, "early", 3 * 10 ** 15, -5.0)]
+
+
 def test_plain_table_counts_each_row_once(spark, huge):
     plain = load_table(spark.table(f"{huge}_distinct").drop(staging.DRAWN), "fact_plain")
     assert [tuple(r) for r in staging.fact_category_counts(spark, plain).collect()] == [("early", 2)]
